@@ -1,0 +1,40 @@
+"""Joins of message rows with small per-tick or per-term tables."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from burstwatch.session import checkpoint_root
+
+# Largest side, in rows, that is shipped whole to every task.  Tick tables
+# hold one row per tick and key (10,080 per week and key), term tables one
+# row per term, so real inputs sit far below it.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
+    """Materialise a small side once and report whether it may be broadcast.
+
+    The side is checkpointed to the shared checkpoint folder, which cuts its
+    lineage (the scan behind it is not repeated by the join) and survives lost
+    executors, then counted.  Above ``max_rows`` the caller's join falls back
+    to a shuffle join, where adaptive execution splits skewed keys.
+    """
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
+    return small, small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is checked."""
+    small, fits = bounded(small, max_rows)
+    return big.join(F.broadcast(small) if fits else small, on, how)
