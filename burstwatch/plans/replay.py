@@ -56,7 +56,7 @@ def archive_scored_lines(records: DataFrame, tick_scores: DataFrame, cfg: Detect
 def archive_tick_counts(counts: DataFrame, path: str) -> None:
     """``(S,L)`` as doubles for every tick, empty ones included, per tick folder."""
     text = archive.render_pair(F.col("sta_count").cast("double"), F.col("lta_count").cast("double"))
-    archive.write_text_archive(counts, path, text)
+    archive.write_text_archive(counts, path, text, one_row_per_tick=True)
 
 
 def archive_detected_lines(records: DataFrame, found: DataFrame, cfg: DetectorConfig, path: str) -> None:

@@ -1,12 +1,16 @@
 """Text archives with one folder per tick.
 
 Each archive line renders a pair as ``(a,b)``.  Folders are
-``tick_date=YYYY-MM-DD/tick_start=YYYYMMDDTHHMMSSZ`` (UTC), so readers prune
-by day and a tick's lines live in one folder.  Writes replace only the ticks
-they hold (dynamic partition overwrite), so a rerun over the same input
-replaces its folders and never duplicates lines, and ticks without rows write
-nothing.  Rows are rebalanced by tick before writing: adaptive execution
-coalesces quiet ticks and splits a hot tick over several files.
+``tick_start=YYYYMMDDTHHMMSSZ`` (UTC): names sort by time, a day's ticks
+share a prefix, and a tick's lines live in one folder.  A write replaces the
+archive it is given, so a rerun over the same input never duplicates lines,
+and ticks without rows write nothing.
+
+Line archives are rebalanced by tick before writing: adaptive execution
+splits a hot tick, which can hold a large share of all lines, over several
+files and packs quiet ticks together.  Archives with one row per tick cannot
+skew; they are hash-partitioned by tick over the session's shuffle
+partitions, so every core writes its share of the folders.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FOLDER_FORMAT = "yyyyMMdd'T'HHmmss'Z'"
-ARCHIVE_READ_SCHEMA = "value STRING, tick_date STRING, tick_start STRING"
+ARCHIVE_READ_SCHEMA = "value STRING, tick_start STRING"
+LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def render_pair(first: Column, second: Column) -> Column:
@@ -23,37 +28,38 @@ def render_pair(first: Column, second: Column) -> Column:
     return F.concat(F.lit("("), first.cast("string"), F.lit(","), second.cast("string"), F.lit(")"))
 
 
-def _utc(ts: Column) -> Column:
-    return F.to_utc_timestamp(ts, F.current_timezone())
+def tick_folder(tick: Column) -> Column:
+    """Partition value naming a tick's folder, in UTC whatever the session zone."""
+    return F.date_format(F.to_utc_timestamp(tick, F.current_timezone()), FOLDER_FORMAT)
 
 
-def tick_folders(ticks: Column) -> dict[str, Column]:
-    """Partition values naming a tick's folder, in UTC whatever the session zone."""
-    utc = _utc(ticks)
-    return {
-        "tick_date": F.date_format(utc, "yyyy-MM-dd"),
-        "tick_start": F.date_format(utc, FOLDER_FORMAT),
-    }
-
-
-def write_text_archive(rows: DataFrame, path: str, text: Column, tick_col: str = "tick_start") -> None:
+def write_text_archive(rows: DataFrame, path: str, text: Column, tick_col: str = "tick_start", one_row_per_tick: bool = False) -> None:
     """Write ``text`` per row into the tick's folder under ``path``."""
-    folders = tick_folders(F.col(tick_col))
-    out = rows.select(text.alias("value"), folders["tick_date"].alias("tick_date"), folders["tick_start"].alias("tick_start"))
-    (
-        out.hint("rebalance", "tick_date", "tick_start")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("lineSep", "\n")
-        .partitionBy("tick_date", "tick_start")
-        .text(path)
-    )
+    out = rows.select(text.alias("value"), tick_folder(F.col(tick_col)).alias("tick_start"))
+    if one_row_per_tick:
+        writers = int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        out = out.repartition(writers, "tick_start")
+    else:
+        out = out.hint("rebalance", "tick_start")
+    out.write.mode("overwrite").option("lineSep", "\n").partitionBy("tick_start").text(path)
 
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archived lines: ``tick_start TIMESTAMP, value STRING``."""
-    raw = spark.read.schema(ARCHIVE_READ_SCHEMA).option("lineSep", "\n").text(path)
-    folder_time = F.to_timestamp(F.concat(F.col("tick_start"), F.lit("+0000")), F.lit(FOLDER_FORMAT + "Z"))
+    """Archived lines: ``tick_start TIMESTAMP, value STRING``.
+
+    Folder listing runs as one Spark job whose tasks each list a share of the
+    tick folders, rather than one task per folder.
+    """
+    previous = spark.conf.get(LISTING_PARALLELISM, None)
+    spark.conf.set(LISTING_PARALLELISM, str(max(1, spark.sparkContext.defaultParallelism)))
+    try:
+        raw = spark.read.schema(ARCHIVE_READ_SCHEMA).option("lineSep", "\n").text(path)
+    finally:
+        if previous is None:
+            spark.conf.unset(LISTING_PARALLELISM)
+        else:
+            spark.conf.set(LISTING_PARALLELISM, previous)
+    folder_time = F.to_timestamp(F.concat(F.col("tick_start"), F.lit("+0000")), FOLDER_FORMAT + "Z")
     return raw.select(folder_time.alias("tick_start"), "value")
 
 
