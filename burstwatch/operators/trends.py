@@ -118,13 +118,13 @@ def ranked_report(windowed: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def multi_report(contents: DataFrame, specs, k: int = 3, time_col: str = "arrival_time") -> DataFrame:
-    """Several ranked reports from one pass over the messages.
+def report_counts(contents: DataFrame, specs, time_col: str = "arrival_time") -> DataFrame:
+    """Token occurrences for several reports from one pass over the messages.
 
     ``specs`` holds ``(name, window_seconds, only_hashtags)``.  Each message
     becomes one tagged token array per report, and a single aggregate keyed
     by ``(report, window_start, token)`` serves every report.  Returns
-    ``report, window_start, rank, token, n, distinct_tokens``.
+    ``report, window_start, token, n``.
     """
     toks = tokens(F.col("content"))
     tags = hashtags(toks)
@@ -139,11 +139,18 @@ def multi_report(contents: DataFrame, specs, k: int = 3, time_col: str = "arriva
         ]
     )
     tagged = contents.select(F.inline(per_report))
-    counts = (
+    return (
         tagged.select("report", "window_start", F.explode("tokens").alias("token"))
         .groupBy("report", "window_start", "token")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def rank_reports(counts: DataFrame, k: int = 3) -> DataFrame:
+    """Top ``k`` tokens per report and window, with the window's distinct total.
+
+    Returns ``report, window_start, rank, token, n, distinct_tokens``.
+    """
     keys = ("report", "window_start")
     top = top_tokens(counts, k, keys)
     totals = distinct_tokens(counts, keys)
@@ -152,6 +159,11 @@ def multi_report(contents: DataFrame, specs, k: int = 3, time_col: str = "arriva
     )
 
 
+def multi_report(contents: DataFrame, specs, k: int = 3, time_col: str = "arrival_time") -> DataFrame:
+    """Several ranked reports from one pass and one aggregate over the messages."""
+    return rank_reports(report_counts(contents, specs, time_col), k)
+
+
 def report_lines(report: DataFrame, window_seconds: int, k: int = 3) -> DataFrame:
     """Render a ranked report: ``window_start, line_no, line``.
 

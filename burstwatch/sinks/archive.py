@@ -33,15 +33,30 @@ def tick_folder(tick: Column) -> Column:
     return F.date_format(F.to_utc_timestamp(tick, F.current_timezone()), FOLDER_FORMAT)
 
 
-def write_text_archive(rows: DataFrame, path: str, text: Column, tick_col: str = "tick_start", one_row_per_tick: bool = False) -> None:
-    """Write ``text`` per row into the tick's folder under ``path``."""
+def write_text_archive(
+    rows: DataFrame,
+    path: str,
+    text: Column,
+    tick_col: str = "tick_start",
+    one_row_per_tick: bool = False,
+    only_given_ticks: bool = False,
+) -> None:
+    """Write ``text`` per row into the tick's folder under ``path``.
+
+    With ``only_given_ticks`` just the folders of ticks present in ``rows``
+    are replaced and the rest of the archive stays, as a stream needs when it
+    closes a few ticks at a time.
+    """
     out = rows.select(text.alias("value"), tick_folder(F.col(tick_col)).alias("tick_start"))
     if one_row_per_tick:
         writers = int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         out = out.repartition(writers, "tick_start")
     else:
         out = out.hint("rebalance", "tick_start")
-    out.write.mode("overwrite").option("lineSep", "\n").partitionBy("tick_start").text(path)
+    writer = out.write.mode("overwrite").option("lineSep", "\n")
+    if only_given_ticks:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("tick_start").text(path)
 
 
 def read_text_archive(spark: SparkSession, path: str) -> DataFrame:
