@@ -8,7 +8,8 @@ Every micro-batch
    tick seen is ``close_after_seconds`` beyond it.  Closing scores the tick
    from the totals of every batch so far and records it, flagged when
    detected;
-3. writes the counts and detection archives of the closing ticks, replacing
+3. writes the scored-line, counts and detection archives of the closing
+   ticks, replacing
    each such tick's folder, registers their lines for SQL and reports them.
 
 A row that arrives after its tick closed still counts: its batch reopens the
@@ -51,6 +52,7 @@ class StreamPaths:
     counts: str
     lines: str
     closed: str
+    scored_archive: str
     counts_archive: str
     detections_archive: str
 
@@ -61,6 +63,7 @@ class StreamPaths:
             f"{base}/state/counts",
             f"{base}/state/lines",
             f"{base}/state/closed",
+            f"{base}/archive/scored",
             f"{base}/archive/counts",
             f"{base}/archive/detections",
         )
@@ -71,8 +74,8 @@ class DetectorStream:
 
     ``keys`` splits the detector into independent series (``("lang",)`` runs
     one per message language).  ``keep_lines`` stages every line so detected
-    ticks can be listed and archived; ``archives`` writes the counts and
-    detection archives as ticks close; ``echo`` prints each closing tick's
+    ticks can be listed and archived; ``archives`` writes the scored-line,
+    counts and detection archives as ticks close; ``echo`` prints each closing tick's
     score and each detection's line count; ``inspect_lines`` registers the
     lines of each closing detected tick for SQL and reports their count;
     ``running_total`` prints the number of detections after every close.
@@ -114,7 +117,7 @@ class DetectorStream:
             increments.ensure_table(spark, paths.lines, LINE_SCHEMA)
         if archives:
             empty = spark.createDataFrame([], "tick_start TIMESTAMP, value STRING")
-            for path in (paths.counts_archive, paths.detections_archive):
+            for path in (paths.scored_archive, paths.counts_archive, paths.detections_archive):
                 archive.write_text_archive(empty, path, F.col("value"), only_given_ticks=True)
 
     # -- per batch -------------------------------------------------------
@@ -194,9 +197,10 @@ class DetectorStream:
         )
         self._publish(closed_now, batch_id)
 
-    def _lines_of(self, closed_now: DataFrame, batch_id: int) -> DataFrame:
-        """Staged lines of the detected ticks among ``closed_now``, with the score."""
-        found = closed_now.filter("detected").select("tick_start", "score")
+    def _lines_of(self, closed_now: DataFrame, batch_id: int, detected_only: bool = True) -> DataFrame:
+        """Staged lines of the detected (else non-empty) ticks among ``closed_now``, with the score."""
+        wanted = F.col("detected") if detected_only else F.col("sta_count") > 0
+        found = closed_now.filter(wanted).select("tick_start", "score")
         span = found.agg(F.min("tick_start").alias("lo"), F.max("tick_start").alias("hi")).first()
         staged = increments.read_batches(self.spark, self.paths.lines, LINE_SCHEMA, batch_id)
         if span["lo"] is None:
@@ -206,6 +210,10 @@ class DetectorStream:
 
     def _publish(self, closed_now: DataFrame, batch_id: int) -> None:
         if self.archives:
+            scored = self._lines_of(closed_now, batch_id, detected_only=False)
+            archive.write_text_archive(
+                scored, self.paths.scored_archive, archive.render_pair(F.col("line"), F.col("score")), only_given_ticks=True
+            )
             pair = archive.render_pair(F.col("sta_count").cast("double"), F.col("lta_count").cast("double"))
             archive.write_text_archive(closed_now, self.paths.counts_archive, pair, one_row_per_tick=True, only_given_ticks=True)
             hits = self._lines_of(closed_now, batch_id)
@@ -261,6 +269,12 @@ class DetectorStream:
         return joins.join_small(staged, found, ["tick_start"]).select("seq_no", "line_no", "line", "tick_start", "score")
 
     def read_detections_archive(self) -> DataFrame:
-        raw = archive.read_text_archive(self.spark, self.paths.detections_archive)
+        return self._read_line_archive(self.paths.detections_archive)
+
+    def read_scored_archive(self) -> DataFrame:
+        return self._read_line_archive(self.paths.scored_archive)
+
+    def _read_line_archive(self, path: str) -> DataFrame:
+        raw = archive.read_text_archive(self.spark, path)
         line, value = archive.split_pair(F.col("value"))
         return raw.select("tick_start", line.alias("line"), value.cast("double").alias("score"))

@@ -103,3 +103,6 @@ def test_restart_without_loss_or_duplicates(spark, tmp_path):
     lines = detection.lines.record_lines(everything, keep=("seq_no", "arrival_time"))
     archived_want = detector.detected_lines(lines, want, DEFAULT).select("tick_start", "line", "score")
     assert spark_bag(second.read_detections_archive()) == spark_bag(archived_want)
+    scores = score.scored(counts, DEFAULT)
+    scored_want = detector.attach_scores(lines, scores, DEFAULT).select("tick_start", "line", "score")
+    assert spark_bag(second.read_scored_archive()) == spark_bag(scored_want)
