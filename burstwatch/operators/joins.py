@@ -14,6 +14,14 @@ from burstwatch.session import checkpoint_root
 # row per term, so real inputs sit far below it.
 BROADCAST_MAX_ROWS = 2_000_000
 
+# Copies of each small-side row when the join has to shuffle.  A hot key on
+# the big side (a burst minute) is spread over this many tasks.
+SALT_BUCKETS = 64
+
+# Joins in which every big-side row meets each small-side row at most once,
+# so matching on one salt copy keeps the result unchanged.
+_SALTABLE = {"inner", "left", "left_outer", "leftouter", "left_semi", "leftsemi", "left_anti", "leftanti"}
+
 
 def bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataFrame, bool]:
     """Materialise a small side once and report whether it may be broadcast.
@@ -21,7 +29,7 @@ def bounded(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> tuple[DataF
     The side is checkpointed to the shared checkpoint folder, which cuts its
     lineage (the scan behind it is not repeated by the join) and survives lost
     executors, then counted.  Above ``max_rows`` the caller's join falls back
-    to a shuffle join, where adaptive execution splits skewed keys.
+    to a salted shuffle join.
     """
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
@@ -35,6 +43,24 @@ def join_small(
     how: str = "inner",
     max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is checked."""
+    """Join ``big`` with ``small``, broadcasting ``small`` only if its size is checked.
+
+    A ``small`` too large to broadcast is joined by a shuffle on the keys plus
+    a salt.  Each big row takes a salt from a hash of its own values, which
+    gives the same salt when a lost task is recomputed, and each small row is
+    copied once per salt, so no key's rows gather in one task.
+    """
     small, fits = bounded(small, max_rows)
-    return big.join(F.broadcast(small) if fits else small, on, how)
+    if fits:
+        return big.join(F.broadcast(small), on, how)
+    if isinstance(on, Column) or how.lower() not in _SALTABLE:
+        return big.join(small, on, how)
+    return salted_join(big, small, list(on), how)
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Shuffle join on ``on`` plus a salt, for a big side with hot keys."""
+    salt = "_join_salt"
+    salted_big = big.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(buckets)))
+    salted_small = small.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
+    return salted_big.join(salted_small, [*on, salt], how).drop(salt)

@@ -1,7 +1,7 @@
 """Streaming jobs: final results equal the batch queries, across restarts.
 
-The restart test lands record files in two rounds, the second holding rows
-older than ticks the first round already closed, and stops the stream in
+The restart test lands record files in two batches, the second holding rows
+older than ticks the first batch already closed, and stops the stream in
 between; the detector must end equal to a batch run over all the rows.
 """
 

@@ -7,12 +7,13 @@ lines, and one minute that holds most of the messages.
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions.text import decode_payload, hashtags, line_array, line_count, tokens
-from burstwatch.operators import detector, score, ticks
+from burstwatch.operators import detector, joins, score, ticks
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -76,3 +77,17 @@ def test_score_threshold_is_strict(spark):
     counts = spark.createDataFrame([(T0, 10, 0), (T0, 11, 0)], "tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT")
     got = score.detected(counts, DEFAULT).select("sta_count").collect()
     assert [r[0] for r in got] == [11]
+
+
+def test_salted_join_equals_plain_join(spark):
+    # One hot tick holds most rows; a null key and a key with no match are included.
+    big = spark.createDataFrame(
+        [(i, "hot" if i % 5 else None if i == 5 else f"k{i}") for i in range(400)] + [(0, "hot")],
+        "n INT, tick STRING",
+    )
+    small = spark.createDataFrame([("hot", 1.5), ("k0", 2.0), ("k10", 3.0), ("none", 4.0)], "tick STRING, score DOUBLE")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = Counter(map(tuple, big.join(small, ["tick"], how).collect()))
+        forced = joins.join_small(big, small, ["tick"], how, max_rows=0)
+        assert "_join_salt" not in forced.columns
+        assert Counter(map(tuple, forced.collect())) == plain
