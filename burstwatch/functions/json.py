@@ -6,7 +6,7 @@ variant lets the jobs tell a string ``"5"`` from the number ``5``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,17 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(rows: DataFrame, text: Column, name: str = "_json") -> DataFrame:
+    """Add column ``name``, the text parsed once as a variant (NULL if not JSON).
+
+    The parse sits in a one-element ``explode``, a generator that Spark does
+    not push filters through.  A filter on a field read from the variant then
+    reads this column instead of parsing the text again, which a plain
+    projection would let the optimizer do for every reference.
+    """
+    return rows.select("*", F.explode(F.array(parse(text))).alias(name))
+
+
 def is_object(text: Column, parsed: Column) -> Column:
     """True when the text is valid JSON whose top-level value is an object."""
     return F.coalesce(parsed.isNotNull() & text.rlike("^[ \t\r\n]*\\{"), F.lit(False))

@@ -28,7 +28,7 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     parsed = F.col("_json")
-    base = feed.withColumn("_json", json.parse(value))
+    base = json.with_parsed(feed, value)
     is_obj = json.is_object(value, parsed)
     text = F.when(is_obj, json.string_field(parsed, "$.text"))
     kind = (

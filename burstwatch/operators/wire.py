@@ -7,7 +7,7 @@ read from the date parts as UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from burstwatch.functions import json
@@ -25,8 +25,7 @@ def parse_wire(line_rows: DataFrame, line_col: str = "line") -> DataFrame:
     ``reason`` is set or the parts form no valid time.
     """
     line = F.col(line_col)
-    parsed = json.parse(line)
-    with_json = line_rows.withColumn("_json", parsed).withColumn("_is_object", json.is_object(line, F.col("_json")))
+    with_json = json.with_parsed(line_rows, line).withColumn("_is_object", json.is_object(line, F.col("_json")))
     fields = {name: json.string_field(F.col("_json"), f"$.{name}") for name in (*WIRE_FIELDS, "lang")}
     out = with_json.select("*", *[F.when(F.col("_is_object"), expr).alias(name) for name, expr in fields.items()])
     complete = F.lit(True)
@@ -45,12 +44,15 @@ def wire_content(line_rows: DataFrame, line_col: str = "line") -> DataFrame:
     Only the one field is read, so token jobs skip the full wire check.
     """
     line = F.col(line_col)
-    parsed = json.parse(line)
+    parsed = F.col("_json")
     content = F.when(json.is_object(line, parsed), json.string_field(parsed, "$.content"))
-    return line_rows.withColumn("content", content).filter(F.col("content").isNotNull())
+    with_content = json.with_parsed(line_rows, line).withColumn("content", content).drop("_json")
+    return with_content.filter(F.col("content").isNotNull())
 
 
-def line_lang(line: Column) -> Column:
-    """The line's top-level ``lang`` when it is a JSON string, else NULL."""
-    parsed = json.parse(line)
-    return F.when(json.is_object(line, parsed), json.string_field(parsed, "$.lang"))
+def with_line_lang(line_rows: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``lang``, the line's top-level ``lang`` when it is a JSON string, else NULL."""
+    line = F.col(line_col)
+    parsed = F.col("_json")
+    lang = F.when(json.is_object(line, parsed), json.string_field(parsed, "$.lang"))
+    return json.with_parsed(line_rows, line).withColumn("lang", lang).drop("_json")

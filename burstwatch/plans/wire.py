@@ -43,7 +43,7 @@ def detected_ticks_event_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _lang_lines(spark: SparkSession, root: str) -> DataFrame:
-    return _lines(spark, root).select("arrival_time", wire.line_lang(F.col("line")).alias("lang"))
+    return wire.with_line_lang(_lines(spark, root)).select("arrival_time", "lang")
 
 
 def tick_counts_by_lang(spark: SparkSession, root: str) -> DataFrame:

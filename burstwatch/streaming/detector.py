@@ -127,7 +127,7 @@ class DetectorStream:
             counted = lines.with_line_count(batch.select("arrival_time", "payload"))
             return ticks.per_tick(counted, self.cfg, "arrival_time", F.col("n_lines"))
         line_rows = lines.record_lines(batch.select("arrival_time", "payload"), keep=("arrival_time",))
-        keyed = line_rows.select("arrival_time", wire.line_lang(F.col("line")).alias("lang"))
+        keyed = wire.with_line_lang(line_rows).select("arrival_time", "lang")
         return ticks.per_tick(keyed, self.cfg, "arrival_time", keys=self.keys)
 
     def _staged_lines(self, batch: DataFrame) -> DataFrame:
