@@ -60,3 +60,16 @@ def detections(records: DataFrame, cfg: DetectorConfig, time_col: str = "arrival
     return score.detected(record_tick_counts(records, cfg, time_col), cfg).select(
         "tick_start", "sta_count", "lta_count", "score"
     )
+
+
+def with_warm_flag(detected: DataFrame, records: DataFrame, cfg: DetectorConfig, time_col: str = "arrival_time") -> DataFrame:
+    """Adds ``is_warm``: a full long window of input lies behind the tick.
+
+    The long window of tick ``t`` spans ``[t + tick - lta, t + tick)``, so it
+    is full once ``t`` is at least ``lta - tick`` seconds after the tick of the
+    first record read.  The first tick is a scalar subquery, one value
+    aggregated partially on every task, so no rows are joined or shuffled.
+    """
+    first_tick = records.agg(F.min(floor_time(F.col(time_col), cfg.tick_seconds))).scalar()
+    behind = F.unix_seconds(F.col("tick_start")) - F.unix_seconds(first_tick)
+    return detected.withColumn("is_warm", behind >= F.lit(cfg.lta_seconds - cfg.tick_seconds))

@@ -82,6 +82,16 @@ def detected_ticks(spark: SparkSession, root: str, cfg: DetectorConfig = DEFAULT
     return detector.detections(_records(spark, root), cfg)
 
 
+def detected_ticks_warm(spark: SparkSession, root: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Burst minutes with ``is_warm``, false while the long window is still filling.
+
+    A minute flagged in the first hour after the first record is scored on a
+    partial long window; ``is_warm`` tells those apart from settled ones.
+    """
+    records = _records(spark, root)
+    return detector.with_warm_flag(detector.detections(records, cfg), records, cfg)
+
+
 def detected_ticks_as_written(spark: SparkSession, root: str) -> DataFrame:
     """Minutes the literal formula flags; it holds exactly when ``L <= 10``."""
     return detector.detections(_records(spark, root), DEFAULT.with_formula("as_written"))

@@ -73,6 +73,19 @@ def test_hot_minute_scores_and_detects(spark):
     assert abs(row["score"] - 600 / (4 * 630 / 60 + 10)) < 1e-12
 
 
+def test_warm_flag_marks_full_long_window(spark):
+    cfg = DetectorConfig(tick_seconds=60, sta_seconds=60, lta_seconds=600)
+    # A quiet first minute, then bursts of 100 lines at minutes 1, 9 and 12.
+    rows = [(T0, b"q")]
+    for m in (1, 9, 12):
+        rows += [(T0 + dt.timedelta(minutes=m, seconds=s), b"\n".join([b"b"] * 10)) for s in range(10)]
+    records = _records(spark, rows)
+    got = detector.with_warm_flag(detector.detections(records, cfg), records, cfg).collect()
+    # Brute force: the long window [t - 540 s, t + 60 s) is full when t - 540 s >= T0.
+    want = {T0 + dt.timedelta(minutes=m): m * 60 - 540 >= 0 for m in (1, 9, 12)}
+    assert {r["tick_start"]: r["is_warm"] for r in got} == want
+
+
 def test_score_threshold_is_strict(spark):
     counts = spark.createDataFrame([(T0, 10, 0), (T0, 11, 0)], "tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT")
     got = score.detected(counts, DEFAULT).select("sta_count").collect()
