@@ -17,17 +17,23 @@ from burstwatch.functions.time import floor_time
 from burstwatch.operators import joins, lines, score, ticks
 
 
-def record_tick_counts(records: DataFrame, cfg: DetectorConfig, time_col: str = "arrival_time", dense: bool = False) -> DataFrame:
+def record_tick_counts(
+    records: DataFrame,
+    cfg: DetectorConfig,
+    time_col: str = "arrival_time",
+    dense: bool = False,
+    keys: Sequence[str] = (),
+) -> DataFrame:
     """Short and long line counts per tick straight from records.
 
-    Only the record's time and payload are read, and each record contributes
-    its line count, so no per-line rows are made.  With ``dense`` every tick
-    from the first with lines to the last is present, else every tick whose
-    long window holds lines.
+    Only the record's time, payload and ``keys`` are read, and each record
+    contributes its line count, so no per-line rows are made.  With ``dense``
+    every tick from the first with lines to the last is present, else every
+    tick whose long window holds lines.  ``keys`` give separate series.
     """
-    counted = lines.with_line_count(records.select(time_col, "payload"))
+    counted = lines.with_line_count(records.select(*keys, time_col, "payload"))
     build = ticks.dense_window_counts if dense else ticks.window_counts
-    return build(counted, cfg, time_col, F.col("n_lines"))
+    return build(counted, cfg, time_col, F.col("n_lines"), keys=keys)
 
 
 def keyed_tick_counts(rows: DataFrame, cfg: DetectorConfig, keys: Sequence[str], time_col: str = "arrival_time") -> DataFrame:

@@ -92,6 +92,16 @@ def detected_ticks_warm(spark: SparkSession, root: str, cfg: DetectorConfig = DE
     return detector.with_warm_flag(detector.detections(records, cfg), records, cfg)
 
 
+def detected_ticks_by_shard(spark: SparkSession, root: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
+    """Burst minutes per transport shard, to show a burst that reaches one shard only.
+
+    Each shard is its own series: its short and long counts hold only its own
+    lines.  Counts stay per record, so a hot shard adds tick rows, not lines.
+    """
+    counts = detector.record_tick_counts(_records(spark, root), cfg, keys=("shard",))
+    return score.detected(counts, cfg).select("shard", *SCORED_COLUMNS)
+
+
 def detected_ticks_as_written(spark: SparkSession, root: str) -> DataFrame:
     """Minutes the literal formula flags; it holds exactly when ``L <= 10``."""
     return detector.detections(_records(spark, root), DEFAULT.with_formula("as_written"))

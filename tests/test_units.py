@@ -86,6 +86,27 @@ def test_warm_flag_marks_full_long_window(spark):
     assert {r["tick_start"]: r["is_warm"] for r in got} == want
 
 
+def test_shard_series_match_per_shard_runs(spark):
+    # Shard 0 is quiet; shard 1 also carries a burst at minute 30; shard 2 has an empty record.
+    rows = [(0, T0 + dt.timedelta(minutes=m), b"q") for m in range(40)]
+    rows += [(1, T0 + dt.timedelta(minutes=m), b"q\nq") for m in range(40)]
+    rows += [(1, T0 + dt.timedelta(minutes=30, seconds=s), b"\n".join([b"h"] * 5)) for s in range(60)]
+    rows += [(2, T0, b"")]
+    records = spark.createDataFrame(
+        [(i, sh, "k", t, p) for i, (sh, t, p) in enumerate(rows)],
+        "seq_no BIGINT, shard INT, partition_key STRING, arrival_time TIMESTAMP, payload BINARY",
+    )
+    counts = detector.record_tick_counts(records, DEFAULT, keys=("shard",))
+    got = sorted(tuple(r) for r in score.detected(counts, DEFAULT).select("shard", "tick_start", "score").collect())
+    # Brute force: run the unkeyed detector on each shard's records alone.
+    want = []
+    for sh in (0, 1, 2):
+        alone = detector.detections(records.filter(F.col("shard") == sh), DEFAULT).collect()
+        want += [(sh, r["tick_start"], r["score"]) for r in alone]
+    assert got == sorted(want)
+    assert [(sh, t) for sh, t, _ in got] == [(1, T0 + dt.timedelta(minutes=30))]
+
+
 def test_score_threshold_is_strict(spark):
     counts = spark.createDataFrame([(T0, 10, 0), (T0, 11, 0)], "tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT")
     got = score.detected(counts, DEFAULT).select("sta_count").collect()
