@@ -11,12 +11,12 @@ Documents whose sketches agree in a whole band are candidates.  A pair with a
 similarity of 0.8 shares none of the 36 bands with a probability below one in
 a million.  Candidates are linked only when their full sets pass.
 
-Scaling: equal sets count as one document from the start.  In a bucket of
-documents that share a band, each is first compared with one centre, then
-with the centres of its other buckets, and only pairs that are still in
-different components are compared directly.  No bucket is capped, and a
-large group of copies costs about one comparison a document.  All grouping
-is by Spark aggregates and joins, which pre-aggregate and split hot keys.
+Scaling: equal sets count as one document from the start.  Of the documents
+that share a band, each is first compared with one centre.  Then the buckets
+that still hold several components are compared within: the buckets are
+dealt out in squares of at most ``BLOCK`` by ``BLOCK`` documents, and only
+likely links leave a task.  No bucket is capped and no pair is listed before
+it has been compared.
 
 Defined cases: texts without words, null texts and null ids have no links.  A
 ``doc_id`` names one document; rows that repeat it share its links.  Further
@@ -40,6 +40,7 @@ from burstwatch.llm.tables import read
 
 BANDS, ROWS = 36, 5
 PLACES = BANDS * ROWS
+BLOCK = 1_000
 EMPTY = np.uint64(2**64 - 1)
 ROUND_SHIFT, VALUE_SHIFT = np.uint64(54), np.uint64(10)
 SEEDS = mixed(np.arange(1, 2 * PLACES + 1, dtype=np.uint64))
@@ -109,6 +110,70 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a BIGINT, b BIGINT")
 
 
+def bucket_links(members: list[tuple], min_percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of one square of a bucket that are in different components and about similar enough.
+
+    A member is ``(head, component, set)`` with the set as 32-bit hashes.
+    Hashes of this length may coincide, so one percent less is asked for.
+    """
+    heads, components = (np.array([m[k] for m in members]) for k in (0, 1))
+    sets = [np.frombuffer(m[2], np.uint32) for m in members]
+    sizes = np.array([len(s) for s in sets])
+    begins = np.cumsum(sizes) - sizes
+    names, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    found, times = np.unique(components, return_counts=True)
+    largest = found[times.argmax()]
+    held = np.zeros(len(names), np.int32)
+    for k in np.flatnonzero(components != largest).tolist():
+        own = numbers[begins[k] : begins[k] + sizes[k]]
+        held[own] = 1
+        common = np.add.reduceat(held[numbers], begins)
+        held[own] = 0
+        close = 100 * common >= (min_percent - 1) * (sizes[k] + sizes - common)
+        for other in np.flatnonzero(close & (components != components[k])).tolist():
+            yield min(heads[k], heads[other]), max(heads[k], heads[other])
+
+
+def likely_links(rows: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Candidate pairs between the components in each band of ``rows``."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.unique(shingle_set(t.as_py(), shingle_words).astype(np.uint32)).tobytes() for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["head", "items"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        square, members = None, []
+        for batch in batches:
+            links: set[tuple[int, int]] = set()
+            for band, low, high, *member in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (band, low, high) != square:
+                    links.update(bucket_links(members, min_percent) if len(members) > 1 else ())
+                    square, members = (band, low, high), []
+                members.append(member)
+            yield pairs_batch(links)
+        yield pairs_batch(set(bucket_links(members, min_percent) if len(members) > 1 else ()))
+
+    def pairs_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    sets = texts.mapInArrow(hashed, "head BIGINT, items BINARY")
+    blocks = F.ceil(F.col("members") / BLOCK)
+    dealt = (
+        rows.withColumn("side", F.pmod(F.xxhash64("head"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
+        .select("band", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "head", "component")
+    )
+    return (
+        dealt.join(sets, "head")
+        .repartition("band", "low", "high")
+        .sortWithinPartitions("band", "low", "high")
+        .select("band", "low", "high", "head", "component", "items")
+        .mapInArrow(compare, "a BIGINT, b BIGINT")
+        .distinct()
+    )
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Group of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -119,11 +184,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     sets = (
         made.filter("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_hash")
-        .agg(F.min("doc_id").alias("head"), F.min_by(F.struct("n_shingles", "bands"), "doc_id").alias("s"))
-        .select("set_hash", "head", "s.*")
+        .agg(F.min("doc_id").alias("head"), F.min_by("bands", "doc_id").alias("bands"))
     )
     sets = saved(sets, "sets")
-    in_band = sets.select("head", "n_shingles", F.explode("bands").alias("band"))
+    in_band = sets.select("head", F.explode("bands").alias("band"))
     centres = in_band.groupBy("band").agg(F.min("head").alias("centre"), F.max("head").alias("last")).filter("centre < last")
     shared = saved(in_band.join(centres.drop("last"), "band"), "shared")
     compared = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).join(
@@ -134,23 +198,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     def linked(pairs: DataFrame) -> DataFrame:
         return saved(similar_pairs(pairs, texts, shingle_words, min_percent), "links")
 
-    def grouped(links: DataFrame) -> DataFrame:
-        """``shared`` with each document's component, for bands that still hold several."""
-        components = connected_components(links).withColumnRenamed("id", "head")
-        rows = shared.join(components, "head", "left").withColumn("component", F.coalesce("component", "head"))
-        open_bands = rows.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        return saved(rows.join(open_bands.filter("low < high").select("band"), "band"), "open")
-
     links = linked(shared.filter("head > centre").groupBy("head").agg(F.mode("centre").alias("a")).toDF("b", "a"))
-    rows = grouped(links)
-    centre = rows.select(F.col("head").alias("centre"), F.col("component").alias("other")).distinct()
-    apart = rows.join(centre, "centre").filter("component <> other")
-    links = links.unionByName(linked(apart.select(F.col("centre").alias("a"), F.col("head").alias("b")).distinct()))
-    rows = grouped(links)
-    one, other = (rows.select("band", *[F.col(c).alias(f"{c}_{side}") for c in ("head", "component", "n_shingles")]) for side in "ab")
-    sizes = F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * min_percent
-    apart = one.join(other, "band").filter("head_a < head_b AND component_a <> component_b").filter(sizes)
-    links = links.unionByName(linked(apart.select(F.col("head_a").alias("a"), F.col("head_b").alias("b")).distinct()))
+    components = connected_components(links).withColumnRenamed("id", "head")
+    rows = shared.join(components, "head", "left").select("band", "head", F.coalesce("component", "head").alias("component"))
+    open_bands = rows.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members")
+    )
+    rows = rows.join(open_bands.filter("least < most").select("band", "members"), "band")
+    links = links.unionByName(linked(likely_links(rows, texts, shingle_words, min_percent)))
 
     components = connected_components(links).withColumnRenamed("id", "head")
     component = F.coalesce("component", "head", "doc_id").alias("component_id")
