@@ -208,7 +208,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     links = links.unionByName(linked(likely_links(rows, texts, shingle_words, min_percent)))
 
     components = connected_components(links).withColumnRenamed("id", "head")
-    component = F.coalesce("component", "head", "doc_id").alias("component_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("component_id")
     return (
         made.drop("bands")
         .join(sets.select("set_hash", "head"), "set_hash", "left")

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from math import prod
+from math import ceil, log, prod
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,8 @@ from burstwatch.llm.tables import read
 
 LABELLED_ROWS = 20_000
 BEGINNINGS = (4, 5, 6)
-MIN_TOXIC, MIN_SHARE, DOUBT = 3, 0.9, 2
+MIN_SHARE, DOUBT = 0.9, 2
+LUCK = 1e-3
 THRESHOLD = 0.7
 HELD_OUT_FOLD, FOLDS = 1, 3
 
@@ -74,12 +75,15 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, costs: np.ndarray) -> tupl
     sample = saved(texts.join(F.broadcast(known), "doc_id").withColumn("family", least_word).dropDuplicates(["family", "toxic"]), "labelled")
 
     toxic, clean = sample.filter("toxic = 1"), sample.filter("toxic = 0")
-    in_toxic = {r.term: r.n for r in _term_counts(toxic, costs, None).filter(F.col("n") >= MIN_TOXIC).collect()}
-    if not in_toxic:
+    total, n_toxic = sample.count(), toxic.count()
+    if not n_toxic:
         return {}, 0.0
+    # So many documents with a term are all toxic by luck with a probability below LUCK.
+    least = ceil(log(LUCK) / log(min(n_toxic, total - 1) / total)) if total > 1 else 1
+    in_toxic = {r.term: r.n for r in _term_counts(toxic, costs, None).filter(F.col("n") >= least).collect()}
     in_clean = {r.term: r.n for r in _term_counts(clean, costs, frozenset(in_toxic)).collect()}
     shares = {t: n / (n + in_clean.get(t, 0) + DOUBT) for t, n in in_toxic.items() if n >= MIN_SHARE * (n + in_clean.get(t, 0))}
-    return shares, 1 / (2 + sample.count())
+    return shares, 1 / (2 + total)
 
 
 def text_score(words: Iterable[str], lexicon: dict[str, float], base: float) -> float:
