@@ -16,7 +16,7 @@ Scaling: documents are read in place, without a shuffle.  The benchmark is
 taken in blocks of at most ``BLOCK_ITEMS`` items, which bounds what a task
 and the driver hold, with one pass over the documents for each block.
 
-Defined cases: words are compared in lower case and without punctuation.
+Defined cases: words are compared in lower case and without ASCII punctuation.
 Items without words match nothing, and items of fewer than five words are
 compared as one run of words.  Null texts hold nothing.  Repeated rows are
 searched row by row, and further columns are ignored by ``find_passages`` and
@@ -44,12 +44,13 @@ BLOCKS, BLOCK_ERRORS = 8, 2
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 BLOCK_ITEMS = 10_000
 BITS = np.arange(64, dtype=np.uint64)
-PUNCTUATION = {ord(c): " " for c in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~“”„«»‘’…–—¿¡"}
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+WITHOUT_PUNCTUATION = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
 MATCH_SCHEMA = "doc_id BIGINT, item_id BIGINT, first_word BIGINT, n_words BIGINT, similarity DOUBLE"
 
 
 def plain_words(text: str) -> np.ndarray:
-    return word_hashes(text.lower().translate(PUNCTUATION).encode("utf-8", "replace"))
+    return word_hashes(text.lower().encode("utf-8", "replace").translate(WITHOUT_PUNCTUATION))
 
 
 class BenchmarkIndex:
@@ -68,13 +69,15 @@ class BenchmarkIndex:
         self.known = np.array(sorted(held), np.uint64)
         self.weights = np.array([log(1 + len(runs) / held[h]) for h in self.known.tolist()])
         self.unknown_weight = log(1 + len(runs))
-        self.fingerprints = np.array([self.fingerprint(s) for s in shingles], np.uint64)
-        self.near = [defaultdict(list) for _ in range(BLOCKS)]
+        whole = np.zeros(1, np.int64)
+        self.fingerprints = [self.fingerprints_of(s, whole, whole + len(s))[0] for s in shingles]
+        # Items by width and size, block, and each value within BLOCK_ERRORS bits of the item's.
+        self.near: dict[tuple[int, int, int, int], list[int]] = defaultdict(list)
         close = [v for v in range(256) if v.bit_count() <= BLOCK_ERRORS]
-        for number, fingerprint in enumerate(self.fingerprints.tolist()):
-            for block, near in enumerate(self.near):
+        for number, (width, size) in enumerate(zip(self.widths.tolist(), self.sizes.tolist(), strict=True)):
+            for block in range(BLOCKS):
                 for errors in close:
-                    near[(fingerprint >> 8 * block & 255) ^ errors].append(number)
+                    self.near[width, size, block, (self.fingerprints[number] >> 8 * block & 255) ^ errors].append(number)
 
     def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Weight of each shingle, and whether the benchmark holds it."""
@@ -82,21 +85,19 @@ class BenchmarkIndex:
         held = self.known[at] == shingles
         return np.where(held, self.weights[at], self.unknown_weight), held
 
-    def fingerprint(self, shingles: np.ndarray) -> np.uint64:
+    def fingerprints_of(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
+        """SimHash of each window: the sign of the weighted sum of its shingles' bits, from sums over prefixes."""
         signs = (shingles[:, None] >> BITS & np.uint64(1)).astype(np.int8) * 2 - 1
-        return np.bitwise_or.reduce((self.weigh(shingles)[0] @ signs > 0).astype(np.uint64) << BITS)
+        sums = np.zeros((len(shingles) + 1, 64))
+        np.cumsum(signs * self.weigh(shingles)[0][:, None], axis=0, out=sums[1:])
+        bits = (sums[ends] - sums[starts] > 1e-9).astype(np.uint64) << BITS
+        return np.bitwise_or.reduce(bits, axis=1).tolist()
 
-    def candidates(self, fingerprint: np.uint64, width: int, size: int) -> list[int]:
+    def candidates(self, fingerprint: int, width: int, size: int) -> list[int]:
         """Items of this size whose fingerprints differ in at most ``RADIUS`` bits."""
-        value = int(fingerprint)
-        listed = {item for block, near in enumerate(self.near) for item in near.get(value >> 8 * block & 255, ())}
-        return [
-            item
-            for item in listed
-            if self.sizes[item] == size
-            and self.widths[item] == width
-            and (int(self.fingerprints[item]) ^ value).bit_count() <= RADIUS
-        ]
+        keys = ((width, size, block, fingerprint >> 8 * block & 255) for block in range(BLOCKS))
+        listed = {item for key in keys for item in self.near.get(key, ())}
+        return [item for item in listed if (self.fingerprints[item] ^ fingerprint).bit_count() <= RADIUS]
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         both = np.concatenate([self.sets[item], np.unique(window)])
@@ -113,18 +114,24 @@ class BenchmarkIndex:
             weight, held = self.weigh(shingles)
             if not held.any():
                 continue
-            total = np.concatenate([[0.0], np.cumsum(weight)])
-            known = np.concatenate([[0.0], np.cumsum(weight * held)])
-            for size in np.unique(self.sizes[self.widths == width]).tolist():
-                if size > len(shingles):
-                    break
-                share = (known[size:] - known[:-size]) - (self.min_similarity - 1e-9) * (total[size:] - total[:-size])
-                for start in np.flatnonzero(share >= 0).tolist():
-                    window = shingles[start : start + size]
-                    for item in self.candidates(self.fingerprint(window), width, size):
-                        found = self.similarity(item, window)
-                        if found >= self.min_similarity - 1e-9 and found > best.get(item, (0.0,))[0]:
-                            best[item] = (found, start, size + width - 1)
+            # What the known shingles of a window weigh beyond the least share of its weight.
+            excess = np.concatenate([[0.0], np.cumsum(weight * (held - self.min_similarity + 1e-9))])
+            windows = [
+                (start, size)
+                for size in np.unique(self.sizes[self.widths == width]).tolist()
+                if size <= len(shingles)
+                for start in np.flatnonzero(excess[size:] >= excess[:-size]).tolist()
+            ]
+            if not windows:
+                continue
+            starts, sizes = np.array(windows).T
+            first, last = starts.min(), (starts + sizes).max()
+            prints = self.fingerprints_of(shingles[first:last], starts - first, starts + sizes - first)
+            for (start, size), fingerprint in zip(windows, prints, strict=True):
+                for item in self.candidates(fingerprint, width, size):
+                    found = self.similarity(item, shingles[start : start + size])
+                    if found >= self.min_similarity - 1e-9 and found > best.get(item, (0.0,))[0]:
+                        best[item] = (found, start, size + width - 1)
         return best
 
 

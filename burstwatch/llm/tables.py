@@ -9,4 +9,4 @@ from burstwatch.sources.tables import table_path
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Table ``name`` (``documents``, ``pages``, ``benchmark`` or ``labels``) with its stored columns."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
