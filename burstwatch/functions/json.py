@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def parse(text: Column) -> Column:
-    """The text as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+# Where a text could close the list it is wrapped in and go on behind it.
+MAY_LEAVE_LIST = r"\}[ \t\r\n]*\]"
 
 
 def with_parsed(rows: DataFrame, text: Column, name: str = "_json") -> DataFrame:
@@ -22,8 +21,19 @@ def with_parsed(rows: DataFrame, text: Column, name: str = "_json") -> DataFrame
     not push filters through.  A filter on a field read from the variant then
     reads this column instead of parsing the text again, which a plain
     projection would let the optimizer do for every reference.
+
+    Spark's parser stops at the end of the first value and ignores what
+    follows.  The text is therefore parsed as the only item of a list, and
+    once more as a field of an object where it could leave that list.
+    Repeated names in an object are accepted when the session allows them,
+    see ``session.RECOMMENDED_CONF``.
     """
-    return rows.select("*", F.explode(F.array(parse(text))).alias(name))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    listed = rows.select("*", F.explode(F.array(wrapped)).alias("_listed"))
+    alone = F.try_variant_get("_listed", "$[1]", "variant").isNull()
+    inside = ~text.rlike(MAY_LEAVE_LIST) | F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    value = F.when(alone & inside, F.try_variant_get("_listed", "$[0]", "variant"))
+    return listed.select("*", F.explode(F.array(value)).alias(name)).drop("_listed")
 
 
 def is_object(text: Column, parsed: Column) -> Column:

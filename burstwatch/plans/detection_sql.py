@@ -23,7 +23,7 @@ record_counts AS (
   FROM records
 ),
 per_tick AS (
-  SELECT tick_start, sum(n_lines) AS s FROM record_counts GROUP BY tick_start
+  SELECT tick_start, sum(n_lines) AS s FROM record_counts GROUP BY tick_start HAVING sum(n_lines) > 0
 ),
 hourly AS (
   SELECT tick_start, s,
