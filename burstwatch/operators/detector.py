@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.config import DetectorConfig
 from burstwatch.functions.time import floor_time
-from burstwatch.operators import joins, lines, score, ticks
+from burstwatch.operators import lines, score, ticks
 
 
 def record_tick_counts(
@@ -48,12 +48,10 @@ def with_tick(line_rows: DataFrame, cfg: DetectorConfig, time_col: str = "arriva
 def attach_scores(line_rows: DataFrame, tick_scores: DataFrame, cfg: DetectorConfig, time_col: str = "arrival_time") -> DataFrame:
     """Each line with its tick's ``score`` (many lines to one tick).
 
-    The tick table has one row per tick, so it is broadcast once its size is
-    checked and the lines are never shuffled; a burst tick, which holds many
-    lines by nature, cannot skew the join.
+    The tick table has one row per tick.  Spark broadcasts it when its bytes
+    are few, and else splits the partitions of burst ticks.
     """
-    small = tick_scores.select("tick_start", "score")
-    return joins.join_small(with_tick(line_rows, cfg, time_col), small, ["tick_start"])
+    return with_tick(line_rows, cfg, time_col).join(tick_scores.select("tick_start", "score"), "tick_start")
 
 
 def detected_lines(line_rows: DataFrame, detections: DataFrame, cfg: DetectorConfig, time_col: str = "arrival_time") -> DataFrame:

@@ -3,19 +3,15 @@
 A text mentions a term when it holds the term, ignoring case, with no
 Unicode letter, digit or underscore directly before or after it.  Such a
 match covers whole runs of word characters, so each term is looked up by its
-first word run with an equi-join against the distinct word runs of the text,
-and only terms with more than one run are confirmed by a regular expression.
+first word run among the distinct word runs of the text, and only terms that
+are not one run are confirmed by a regular expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from burstwatch.operators import joins
-
 WORD_RUN = "[\\p{L}\\p{N}_]+"
 NOT_WORD_BEFORE = "(?<![\\p{L}\\p{N}_])"
 NOT_WORD_AFTER = "(?![\\p{L}\\p{N}_])"
@@ -49,28 +45,30 @@ def active_keywords(tracked: DataFrame) -> DataFrame:
 def mentions(rows: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:
     """One row per input row and distinct term its text mentions, with ``term``.
 
-    Rows mentioning nothing are dropped.  The term table is broadcast once
-    its size is checked, so message rows are not shuffled.
+    Rows mentioning nothing are dropped.
     """
-    text = F.col(text_col)
-    runs = F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_RUN), 0))
-    candidates = rows.withColumn("_run", F.explode(runs))
-    lookup = terms.select("term", F.col("first_run").alias("_run"))
-    joined = joins.join_small(candidates, lookup, ["_run"])
-    pattern = F.concat(
-        F.lit("(?iu)" + NOT_WORD_BEFORE + "\\Q"),
-        F.replace(F.col("term"), F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
-        F.lit("\\E" + NOT_WORD_AFTER),
-    )
-    confirmed = (F.col("term") == F.col("_run")) | F.regexp_like(text, pattern)
-    return joined.filter(confirmed).drop("_run")
+    return with_terms(rows, terms, text_col).withColumn("term", F.explode("terms")).drop("terms")
 
 
-def mentioned_terms(rows: DataFrame, terms: DataFrame, id_cols: Sequence[str], keep: Sequence[str], text_col: str = "content") -> DataFrame:
+def with_terms(rows: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:
     """Rows that mention at least one term, with ``terms`` sorted by code point.
 
-    ``id_cols`` must identify an input row; ``keep`` are carried along.
+    The distinct word runs of a text are looked up in one map from first run
+    to terms, so rows are neither copied nor shuffled.  The map is a scalar
+    subquery over the subscription's term table.  Terms without a word run are
+    kept under the empty run and tried on every text.
     """
-    found = mentions(rows.select(*id_cols, *[c for c in keep if c not in id_cols], text_col), terms, text_col)
-    carried = [F.first(c).alias(c) for c in keep if c not in id_cols]
-    return found.groupBy(*id_cols).agg(*carried, F.array_sort(F.collect_set("term")).alias("terms"))
+    text = F.lower(F.col(text_col))
+    grouped = terms.groupBy("first_run").agg(F.collect_set("term").alias("terms"))
+    by_run = grouped.agg(F.map_from_entries(F.collect_list(F.struct("first_run", "terms")))).scalar()
+    runs = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(WORD_RUN), 0)))
+    listed = F.transform(runs, lambda run: F.element_at(F.col("_by_run"), run))
+    candidates = F.flatten(F.filter(listed, lambda found: found.isNotNull()))
+
+    def mentioned(term):
+        quoted = F.concat(F.lit("\\Q"), F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+        pattern = F.concat(F.lit("(?iu)" + NOT_WORD_BEFORE), quoted, F.lit(NOT_WORD_AFTER))
+        return F.array_contains(runs, term) | F.regexp_like(F.col(text_col), pattern)
+
+    found = rows.withColumn("_by_run", by_run).withColumn("terms", F.array_sort(F.filter(candidates, mentioned)))
+    return found.drop("_by_run").filter(F.size("terms") > 0)

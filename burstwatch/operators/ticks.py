@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.config import DetectorConfig
 from burstwatch.functions.time import floor_time, shift_time
+from burstwatch.session import saved
 
 
 def per_tick(
@@ -27,11 +28,12 @@ def per_tick(
     weight: Column | None = None,
     keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Messages per tick: ``keys, tick_start, n``; only ticks with rows appear."""
+    """Messages per tick: ``keys, tick_start, n``; only ticks with messages appear."""
     weight = F.lit(1) if weight is None else weight
-    return rows.groupBy(*keys, floor_time(F.col(time_col), cfg.tick_seconds).alias("tick_start")).agg(
+    counted = rows.groupBy(*keys, floor_time(F.col(time_col), cfg.tick_seconds).alias("tick_start")).agg(
         F.sum(weight.cast("bigint")).alias("n")
     )
+    return counted.filter("n > 0")
 
 
 def window_counts_from_ticks(ticks: DataFrame, cfg: DetectorConfig, keys: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +77,10 @@ def dense_window_counts(
 
     Empty ticks get ``sta_count = 0``, and ``lta_count = 0`` after a long
     window without rows.  The tick range is generated from the series'
-    bounds, one row per tick, and left-joined to the sparse counts.
+    bounds, one row per tick, and left-joined to the sparse counts.  The
+    counts per tick are saved first, so that ``rows`` are read once.
     """
-    ticks = per_tick(rows, cfg, time_col, weight, keys)
+    ticks = saved(per_tick(rows, cfg, time_col, weight, keys), "ticks")
     counts = window_counts_from_ticks(ticks, cfg, keys)
     step = cfg.tick_seconds * 1_000_000
     bounds = ticks.groupBy(*keys).agg(

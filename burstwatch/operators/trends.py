@@ -13,12 +13,12 @@ window shuffle is exact and only ``k`` rows per window and partition move.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from burstwatch.functions.text import hashtags, tokens
 from burstwatch.functions.time import floor_time
-from burstwatch.operators import joins
+from burstwatch.session import saved
 
 REPORT_HEADER = "Top {k} topics in last {seconds} seconds ({total} total):"
 REPORT_LINE = "{token} ({n} tweets)"
@@ -86,7 +86,7 @@ def keyword_hits(windowed: DataFrame, word: str) -> DataFrame:
 def keyword_list_hits(windowed: DataFrame, keywords: DataFrame) -> DataFrame:
     """``window_start, hits``: tokens equal to any keyword (exact, case kept)."""
     exploded = windowed.select("window_start", F.explode("tokens").alias("keyword"))
-    matched = joins.join_small(exploded, keywords.select("keyword"), ["keyword"])
+    matched = exploded.join(keywords.select("keyword"), "keyword")
     return matched.groupBy("window_start").agg(F.count(F.lit(1)).alias("hits"))
 
 
@@ -110,7 +110,7 @@ def nested_totals(contents: DataFrame, time_col: str = "arrival_time") -> DataFr
 
 def ranked_report(windowed: DataFrame, k: int = 3) -> DataFrame:
     """Top ``k`` tokens per window with the window's distinct total."""
-    counts = token_counts(windowed)
+    counts = saved(token_counts(windowed), "token-counts")
     top = top_tokens(counts, k)
     totals = distinct_tokens(counts)
     return top.join(totals, ["window_start"]).select(
@@ -160,26 +160,20 @@ def rank_reports(counts: DataFrame, k: int = 3) -> DataFrame:
 
 
 def multi_report(contents: DataFrame, specs, k: int = 3, time_col: str = "arrival_time") -> DataFrame:
-    """Several ranked reports from one pass and one aggregate over the messages."""
-    return rank_reports(report_counts(contents, specs, time_col), k)
+    """Several ranked reports from one pass over the messages, whose counts are saved for both uses."""
+    return rank_reports(saved(report_counts(contents, specs, time_col), "token-counts"), k)
 
 
-def report_lines(report: DataFrame, window_seconds: int, k: int = 3) -> DataFrame:
-    """Render a ranked report: ``window_start, line_no, line``.
+def report_lines(report: DataFrame, window_seconds: int | Column, k: int = 3) -> DataFrame:
+    """Render a ranked report: its rows' windows with ``line_no`` and ``line``.
 
     Line 0 is the header with the distinct total, lines 1 to ``k`` read
     ``TOKEN (N tweets)``.
     """
-    header = report.filter(F.col("rank") == 1).select(
-        "window_start",
-        F.lit(0).alias("line_no"),
-        F.format_string(
-            REPORT_HEADER.format(k=k, seconds=window_seconds, total="%d"), F.col("distinct_tokens")
-        ).alias("line"),
-    )
-    body = report.select(
-        "window_start",
-        F.col("rank").alias("line_no"),
-        F.format_string(REPORT_LINE.format(token="%s", n="%d"), F.col("token"), F.col("n")).alias("line"),
-    )
-    return header.unionByName(body).withColumn("line_no", F.col("line_no").cast("int"))
+    seconds = F.lit(window_seconds) if isinstance(window_seconds, int) else window_seconds
+    header = F.format_string(REPORT_HEADER.format(k=k, seconds="%d", total="%d"), seconds, F.col("distinct_tokens"))
+    body = F.format_string(REPORT_LINE.format(token="%s", n="%d"), F.col("token"), F.col("n"))
+    body = F.struct(F.col("rank").cast("int").alias("line_no"), body.alias("line"))
+    both = F.array(F.struct(F.lit(0).alias("line_no"), header.alias("line")), body)
+    keys = [c for c in ("report", "window_start") if c in report.columns]
+    return report.select(*keys, F.inline(F.when(F.col("rank") == 1, both).otherwise(F.array(body))))

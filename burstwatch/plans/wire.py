@@ -65,15 +65,9 @@ def _term_mentions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 
 def tracked_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Record lines whose wire content mentions an active tracked term.
-
-    Repeated records repeat their lines, so each line row gets its own
-    identity before term matches are gathered back into one row per line.
-    """
+    """Record lines whose wire content mentions an active tracked term."""
     contents, active = _term_mentions(spark, root)
-    with_id = contents.withColumn("_row", F.monotonically_increasing_id())
-    found = terms.mentioned_terms(with_id, active, id_cols=["_row"], keep=["seq_no", "line_no", "content"])
-    return found.select("seq_no", F.col("line_no").cast("int"), "content", "terms")
+    return terms.with_terms(contents, active).select("seq_no", F.col("line_no").cast("int"), "content", "terms")
 
 
 def detected_ticks_by_term(spark: SparkSession, root: str) -> DataFrame:

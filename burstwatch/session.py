@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: times are rendered and bucketed in UTC, AQE
-# re-plans joins and coalesces or splits partitions at run time.
+# re-plans joins and coalesces or splits partitions at run time, JSON objects
+# may repeat a name.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -32,16 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the running context (``spark.checkpoint.dir`` or an
-    earlier ``setCheckpointDir``).  Only a local-mode session, whose tasks all
-    run in this process, may fall back to a fresh temporary folder; on a
-    cluster the job fails rather than use a folder other executors cannot see.
+    earlier ``setCheckpointDir``), else it lies in the session's warehouse
+    folder, which all executors share as well.
     """
     sc = spark.sparkContext
     found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not found:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-        found = tempfile.mkdtemp(prefix="burstwatch-checkpoints-")
+        found = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(found)
     return sc.getCheckpointDir() or found
@@ -50,3 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
     return os.path.join(checkpoint_root(spark), "burstwatch", f"{name}-{uuid.uuid4().hex}")
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, which cuts its lineage."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,8 +8,6 @@ a directory or file of Parquet under a caller-given root.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 SHARD_RECORDS_SCHEMA = (
@@ -21,16 +19,21 @@ TRACKED_TERMS_SCHEMA = (
 )
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: ``name.parquet`` or ``name``."""
-    single = os.path.join(root, f"{name}.parquet")
-    if "://" in root or os.path.exists(single):
-        return single
-    return os.path.join(root, name)
+def existing(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """Paths that match ``pattern`` on any store Spark can read, and whether each is a folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [(status.getPath().toString(), status.isDirectory()) for status in found or ()]
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``name.parquet`` or ``name``, a file or a folder."""
+    plain = f"{root}/{name}"
+    return plain if existing(spark, plain) and not existing(spark, f"{plain}.parquet") else f"{plain}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(spark, root, name))
 
 
 def read_shard_records(spark: SparkSession, root: str) -> DataFrame:
@@ -54,15 +57,18 @@ def stream_table(
 ) -> DataFrame:
     """Stream a table's Parquet files as they land in ``source_dir``.
 
-    Files named ``name.parquet`` or ``name*.parquet`` directly in the folder,
-    or any Parquet file in a ``name`` sub-folder, are picked up.
+    The files of a folder ``name.parquet`` or ``name`` are picked up, or else
+    those named ``name*.parquet`` in ``source_dir`` itself.  Without any of
+    these the table is missing, which is an error and not an empty stream.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sub = os.path.join(source_dir, name)
-    if os.path.isdir(sub):
-        return reader.option("pathGlobFilter", "*.parquet").parquet(sub)
+    for folder in (f"{source_dir}/{name}.parquet", f"{source_dir}/{name}"):
+        if any(is_folder for _, is_folder in existing(spark, folder)):
+            return reader.option("pathGlobFilter", "*.parquet").parquet(folder)
+    if not existing(spark, f"{source_dir}/{name}*.parquet"):
+        raise FileNotFoundError(f"no table {name} in {source_dir}")
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(source_dir)
 
 
