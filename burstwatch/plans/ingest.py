@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.config import DEFAULT
 from burstwatch.operators import score, statuses, terms, ticks
-from burstwatch.session import scratch_path
+from burstwatch.session import saved, scratch_path
 from burstwatch.sinks import records
 from burstwatch.sources.tables import read_feed_lines, read_tracked_terms
 
@@ -51,8 +51,7 @@ def tracked_statuses(spark: SparkSession, root: str) -> DataFrame:
     """Valid statuses whose cleaned text mentions an active tracked term."""
     wire = statuses.to_wire(_passing(spark, root)).select("line_id", "content")
     active = terms.active_terms(read_tracked_terms(spark, root))
-    found = terms.mentioned_terms(wire, active, id_cols=["line_id"], keep=["content"])
-    return found.select("line_id", "content", "terms")
+    return terms.with_terms(wire, active).select("line_id", "content", "terms")
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ def run_ingest(spark: SparkSession, feed: DataFrame, outputs: IngestOutputs, key
     validated lines are checkpointed once so the three writes share one parse.
     Returns the ingested table as written.
     """
-    validated = statuses.validate(feed).checkpoint(eager=True)
+    validated = saved(statuses.validate(feed).drop("_json"), "validated")
     validated.filter(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
         "overwrite"
     ).parquet(outputs.quarantine)
@@ -99,14 +98,13 @@ def publish_records(spark: SparkSession, root: str) -> DataFrame:
 def detect_from_feed(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Burst minutes straight from landed feed lines, on the statuses' own times.
 
-    Rejected lines are quarantined with their reason when a location is
-    given; lines whose creation time is not a valid time are skipped.
+    Rejected lines are quarantined with their reason in ``quarantine``, by
+    default a fresh folder; lines whose creation time is not a valid time are
+    skipped.
     """
     validated = _validated(spark, root)
-    if quarantine:
-        validated.filter(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(quarantine)
+    rejected = validated.filter(F.col("reject_reason").isNotNull()).select(*QUARANTINE_COLUMNS)
+    rejected.write.mode("overwrite").parquet(quarantine or scratch_path(spark, "quarantine"))
     timed = statuses.to_wire(validated.filter(F.col("reject_reason").isNull())).filter(
         F.col("event_time").isNotNull()
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions import json
 from burstwatch.operators import detector, lines, score
-from burstwatch.sinks.console import print_lines
+from burstwatch.session import saved
+from burstwatch.sinks.console import print_lines, printed
 from burstwatch.sources.tables import read_shard_records
 
 DETECTION_VIEW = "detected_lines"
@@ -45,9 +46,9 @@ def field_report(line_rows: DataFrame) -> DataFrame:
     kind all non-null values share, else ``string``.  The aggregate is keyed
     by field name, so only a handful of small rows cross the shuffle.
     """
-    line = F.col("line")
-    objects = line_rows.filter(json.is_object(line, json.parse(line)))
-    fields = objects.select(F.explode(F.from_json(line, "map<string,variant>")).alias("field", "value"))
+    parsed = json.with_parsed(line_rows.select("line"), F.col("line"))
+    objects = parsed.filter(json.is_object(F.col("line"), F.col("_json")))
+    fields = objects.select(F.explode(F.from_json("line", "map<string,variant>")).alias("field", "value"))
     kinds = fields.select("field", json.value_kind(F.schema_of_variant("value")).alias("kind"))
     grouped = kinds.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_lines"), F.collect_set("kind").alias("kinds")
@@ -57,52 +58,42 @@ def field_report(line_rows: DataFrame) -> DataFrame:
 
 
 def detection_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The schema inferred from the lines of all detected minutes, by field."""
-    return field_report(detected_line_rows(spark, root))
+    """The schema inferred from the lines of all detected minutes, by field, which it also prints."""
+    report = field_report(detected_line_rows(spark, root))
+    text = F.format_string("%s: %s (%d lines)", "field", "type", "n_lines")
+    return printed(report.withColumn("line", text), "schema", ("field",)).drop("line")
 
 
-def print_schema(line_rows: DataFrame) -> str:
-    """Print the schema inferred from ``line_rows`` over all of them."""
-    merged = line_rows.agg(F.schema_of_variant_agg(F.try_parse_json("line")).alias("schema"))
-    text = merged.first()["schema"]
-    print(text)
-    return text
-
-
-def inspect(spark: SparkSession, detected: DataFrame, echo: bool = True) -> DataFrame:
+def inspect(detected: DataFrame) -> DataFrame:
     """Register detected lines for SQL, print each tick's schema and count.
 
     ``detected`` holds ``tick_start`` and ``line`` for every line of a
     detected tick.  All ticks are handled by one grouped query each.
     Returns ``tick_start, n_lines, report``.
     """
-    detected.createOrReplaceTempView(DETECTION_VIEW)
-    session = detected.sparkSession
-    counts = session.sql(DETECTION_COUNT_SQL)
-    if echo:
-        schemas = session.sql(DETECTION_SCHEMA_SQL).select(
-            F.format_string("%s %s", F.col("tick_start").cast("string"), "inferred_schema").alias("line"), "tick_start"
-        )
-        print_lines(schemas, order_by=("tick_start",))
-        print_lines(counts, "report", order_by=("tick_start",))
-    return counts
+    rows = saved(detected.select("tick_start", "line"), "detected-lines")
+    rows.createOrReplaceTempView(DETECTION_VIEW)
+    schemas = rows.sparkSession.sql(DETECTION_SCHEMA_SQL).select(
+        "tick_start", F.format_string("%s %s", F.col("tick_start").cast("string"), "inferred_schema").alias("line")
+    )
+    print_lines(schemas, order_by=("tick_start",))
+    return printed(rows.sparkSession.sql(DETECTION_COUNT_SQL), "detection-counts", ("tick_start",), "report")
 
 
 def inspect_detections(spark: SparkSession, root: str) -> DataFrame:
-    """Per detected minute: its lines as a SQL table, their schema and count."""
-    return inspect(spark, detected_line_rows(spark, root), echo=False)
+    """Per detected minute: its lines as a SQL table, their schema and count, both printed."""
+    return inspect(detected_line_rows(spark, root))
 
 
 def score_console(spark: SparkSession, root: str) -> DataFrame:
-    """The score of every minute from the first with lines to the last, as text."""
+    """Print the score of every minute from the first with lines to the last."""
     counts = detector.record_tick_counts(read_shard_records(spark, root), DEFAULT, dense=True)
     scored = counts.select("tick_start", score.sta_lta(DEFAULT).alias("score"))
-    return scored.withColumn("line", F.col("score").cast("string"))
+    return printed(scored.withColumn("line", F.col("score").cast("string")), "scores", ("tick_start",))
 
 
 def detected_tick_stream_report(spark: SparkSession, root: str) -> DataFrame:
-    """Each detected minute as a ``(1,score)`` line."""
+    """Print each detected minute as a ``(1,score)`` line."""
     found = detector.detections(read_shard_records(spark, root), DEFAULT)
-    return found.select(
-        "tick_start", "score", F.concat(F.lit("(1,"), F.col("score").cast("string"), F.lit(")")).alias("line")
-    )
+    line = F.concat(F.lit("(1,"), F.col("score").cast("string"), F.lit(")")).alias("line")
+    return printed(found.select("tick_start", "score", line), "detected-ticks", ("tick_start",))

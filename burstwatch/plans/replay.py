@@ -84,7 +84,7 @@ def read_counts_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def run_detector(spark: SparkSession, records: DataFrame, paths: ArchivePaths, cfg: DetectorConfig = DEFAULT, echo: bool = True) -> DataFrame:
+def run_detector(spark: SparkSession, records: DataFrame, paths: ArchivePaths, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Run every output of the detector over ``records``; returns the detections."""
     counts = dense_counts(records, cfg)
     found = counts.filter((F.col("sta_count") > 0) & (F.col("score") > F.lit(cfg.threshold))).select(*SCORED)
@@ -92,14 +92,14 @@ def run_detector(spark: SparkSession, records: DataFrame, paths: ArchivePaths, c
     archive_tick_counts(counts, paths.counts)
     archive_detected_lines(records, found, cfg, paths.detections)
     detected = read_scored_archive(spark, paths.detections)
-    inspection.inspect(spark, detected, echo=echo)
+    inspection.inspect(detected)
     return found
 
 
 def detect_bursts(spark: SparkSession, root: str, cfg: DetectorConfig = DEFAULT) -> DataFrame:
     """Replay the STA/LTA detector over the shard records with all its outputs."""
     paths = ArchivePaths.under(scratch_path(spark, "detector"))
-    return run_detector(spark, read_shard_records(spark, root), paths, cfg, echo=False)
+    return run_detector(spark, read_shard_records(spark, root), paths, cfg)
 
 
 def detect_bursts_as_written(spark: SparkSession, root: str) -> DataFrame:

@@ -61,7 +61,7 @@ def detect_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
     """The detector stream with all its outputs; returns its detections."""
     base = scratch_path(spark, "detector-stream")
     stream = DetectorStream(
-        spark, StreamPaths.under(base), archives=True, echo=False, inspect_lines=True, running_total=True
+        spark, StreamPaths.under(base), archives=True, echo=True, inspect_lines=True, running_total=True
     )
     stream.run_available(stream_shard_records(spark, root))
     return stream.detections()
@@ -69,7 +69,7 @@ def detect_bursts_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_tick_counts(spark: SparkSession, root: str) -> DataFrame:
     """Every minute whose trailing hour holds lines, with counts and score."""
-    closed = _detector(spark, root, "tick-stream").closed_ticks()
+    closed = _detector(spark, root, "tick-stream", echo=True).closed_ticks()
     return closed.filter(F.col("lta_count") > 0).select(*SCORED)
 
 

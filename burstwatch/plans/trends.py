@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.operators import lines, terms, trends, wire
-from burstwatch.sinks.console import print_lines
+from burstwatch.session import saved
+from burstwatch.sinks.console import print_lines, printed
 from burstwatch.sources.tables import read_shard_records, read_tracked_terms
 
 # The three reports of the trend job: name, window length, hashtags only.
@@ -91,17 +92,15 @@ def trend_report(spark: SparkSession, root: str) -> DataFrame:
     """Top three hashtags over 60 s and 10 s and top three words over 60 s.
 
     One scan and one aggregate feed the three reports; each row carries the
-    window's distinct total.
+    window's distinct total.  Every window's report is printed.
     """
-    return trends.multi_report(contents(read_shard_records(spark, root)), REPORTS, 3)
+    report = saved(trends.multi_report(contents(read_shard_records(spark, root)), REPORTS, 3), "trend-report")
+    seconds = F.element_at(F.create_map(*[F.lit(v) for name, s, _ in REPORTS for v in (name, s)]), F.col("report"))
+    print_lines(trends.report_lines(report, seconds), order_by=("report", "window_start", "line_no"))
+    return report
 
 
 def trend_report_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The per-minute hashtag report as text lines: header, then top hashtags."""
+    """The per-minute hashtag report as text lines, header first, which it also prints."""
     report = trends.ranked_report(_windowed(spark, root, 60, True), 3)
-    return trends.report_lines(report, 60)
-
-
-def print_trend_report(spark: SparkSession, root: str) -> int:
-    """Print every window's hashtag report to the console, in time order."""
-    return print_lines(trend_report_lines(spark, root), "line", order_by=("window_start", "line_no"))
+    return printed(trends.report_lines(report, 60), "trend-lines", ("window_start", "line_no"))

@@ -11,6 +11,8 @@ from typing import TextIO
 
 from pyspark.sql import DataFrame
 
+from burstwatch.session import saved
+
 
 def print_lines(df: DataFrame, column: str = "line", order_by: tuple[str, ...] = (), out: TextIO | None = None) -> int:
     """Print ``column`` of every row, one per line; returns the number printed."""
@@ -22,3 +24,10 @@ def print_lines(df: DataFrame, column: str = "line", order_by: tuple[str, ...] =
         printed += 1
     out.flush()
     return printed
+
+
+def printed(df: DataFrame, name: str, order_by: tuple[str, ...], column: str = "line") -> DataFrame:
+    """``df`` after printing its ``column`` in order; it is computed once and saved for both uses."""
+    rows = saved(df, name)
+    print_lines(rows, column, order_by)
+    return rows
