@@ -9,8 +9,11 @@ Every micro-batch
    from the totals of every batch so far and records it, flagged when
    detected;
 3. writes the scored-line, counts and detection archives of the closing
-   ticks, replacing
-   each such tick's folder, registers their lines for SQL and reports them.
+   ticks, replacing each such tick's folder, registers their lines for SQL and
+   reports them.
+
+The store is laid out by day.  A batch reads only the days whose ticks it
+closes or reopens, so its work does not grow with the age of the stream.
 
 A row that arrives after its tick closed still counts: its batch reopens the
 closed ticks whose long window holds it and closes them again with the new
@@ -34,13 +37,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions.time import floor_time, shift_time
-from burstwatch.operators import joins, lines, score, ticks, wire
+from burstwatch.operators import lines, score, ticks, wire
 from burstwatch.plans import inspection
 from burstwatch.sinks import archive
 from burstwatch.sinks.console import print_lines
+from burstwatch.sources.tables import existing
 from burstwatch.streaming import increments
 
 LINE_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP"
+PROGRESS_SCHEMA = "newest BIGINT"
 CLOSED_COLUMNS = ["sta_count", "lta_count", "score", "detected"]
 
 
@@ -51,6 +56,7 @@ class StreamPaths:
     checkpoint: str
     counts: str
     lines: str
+    progress: str
     closed: str
     scored_archive: str
     counts_archive: str
@@ -62,6 +68,7 @@ class StreamPaths:
             checkpoint or f"{base}/checkpoint",
             f"{base}/state/counts",
             f"{base}/state/lines",
+            f"{base}/state/progress",
             f"{base}/state/closed",
             f"{base}/archive/scored",
             f"{base}/archive/counts",
@@ -92,7 +99,7 @@ class DetectorStream:
         echo: bool = False,
         inspect_lines: bool = False,
         running_total: bool = False,
-        close_after_seconds: int = 300,
+        close_after_seconds: int = 60,
     ) -> None:
         if keys and (keep_lines or archives):
             raise ValueError("keyed detectors keep neither lines nor archives")
@@ -105,16 +112,13 @@ class DetectorStream:
         self.echo = echo
         self.inspect_lines = inspect_lines
         self.running_total = running_total
-        self.close_after = dt.timedelta(seconds=close_after_seconds)
+        self.close_after = close_after_seconds
         key_schema = "".join(f"{k} STRING, " for k in self.keys)
         self.count_schema = f"{key_schema}tick_start TIMESTAMP, n BIGINT"
         self.closed_schema = (
             f"{key_schema}tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT, score DOUBLE, detected BOOLEAN"
         )
-        increments.ensure_table(spark, paths.counts, self.count_schema)
         increments.ensure_table(spark, paths.closed, self.closed_schema)
-        if self.keep_lines:
-            increments.ensure_table(spark, paths.lines, LINE_SCHEMA)
         if archives:
             empty = spark.createDataFrame([], "tick_start TIMESTAMP, value STRING")
             for path in (paths.scored_archive, paths.counts_archive, paths.detections_archive):
@@ -132,64 +136,66 @@ class DetectorStream:
 
     def _staged_lines(self, batch: DataFrame) -> DataFrame:
         line_rows = lines.record_lines(batch.select("seq_no", "arrival_time", "payload"), keep=("seq_no", "arrival_time"))
-        staged = line_rows.select(
+        return line_rows.select(
             "seq_no",
             F.col("line_no").cast("int").alias("line_no"),
             "line",
             floor_time(F.col("arrival_time"), self.cfg.tick_seconds).alias("tick_start"),
         )
-        # Sorted files carry tight tick ranges, so closing reads skip old row groups.
-        return staged.sortWithinPartitions("tick_start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to repeat for the same ``batch_id``."""
-        increments.write_batch(self._partial_counts(batch), self.paths.counts, batch_id)
+        increments.write_batch_by_day(self._partial_counts(batch), self.paths.counts, batch_id, "tick_start")
         if self.keep_lines:
-            increments.write_batch(self._staged_lines(batch), self.paths.lines, batch_id)
+            increments.write_batch_by_day(self._staged_lines(batch), self.paths.lines, batch_id, "tick_start")
         self._close(batch_id, final=False)
 
     def finish(self) -> None:
         """Close every tick still open; call once the input has ended."""
-        last = self._parts().agg(F.max(increments.BATCH_COL)).first()[0]
-        self._close(int(last if last is not None else -1) + 1, final=True)
+        done = [int(folder.rpartition("=")[2]) for folder, _ in existing(self.spark, f"{self.paths.progress}/*=*")]
+        self._close(max(done, default=-1) + 1, final=True)
 
     # -- closing ---------------------------------------------------------
 
-    def _parts(self, upto: int | None = None) -> DataFrame:
-        return increments.read_batches(self.spark, self.paths.counts, self.count_schema, upto)
+    def _newest_before(self, batch_id: int) -> int | None:
+        """Newest tick of all earlier batches, in seconds since the epoch."""
+        folder = increments.batch_folder(self.paths.progress, batch_id - 1)
+        row = self.spark.read.schema(PROGRESS_SCHEMA).parquet(folder).first() if existing(self.spark, folder) else None
+        return row and row["newest"]
 
     def _close(self, batch_id: int, final: bool) -> None:
-        parts = self._parts(batch_id)
-        batch = F.col(increments.BATCH_COL)
-        bounds = parts.agg(
-            F.max("tick_start").alias("newest"),
-            F.max(F.when(batch < batch_id, F.col("tick_start"))).alias("before"),
-        ).first()
-        if bounds["newest"] is None:
+        own = increments.read_batch(self.spark, self.paths.counts, self.count_schema, batch_id)
+        second = F.unix_seconds("tick_start")
+        before = self._newest_before(batch_id)
+        came = [] if final else [row[0] for row in own.select(second).distinct().collect()]
+        newest = max([*came, *([before] if before is not None else [])], default=None)
+        progress = self.spark.createDataFrame([(newest,)], PROGRESS_SCHEMA)
+        increments.write_batch(progress, self.paths.progress, batch_id)
+        if newest is None:
             return
-        horizon = None if final else bounds["newest"] - self.close_after
-        previous = None if bounds["before"] is None else bounds["before"] - self.close_after
-        tick = F.col("tick_start")
-        is_new = F.lit(True)
-        if previous is not None:
-            is_new = is_new & (tick > F.lit(previous))
-        if horizon is not None:
-            is_new = is_new & (tick <= F.lit(horizon))
-
-        totals = increments.summed(parts, (*self.keys, "tick_start"))
+        long_window = self.cfg.lta_seconds
+        closed_to = min(came, default=newest) - 1 if before is None else before - self.close_after
+        horizon = newest + long_window if final else newest - self.close_after
+        late = [tick for tick in came if before is not None and tick <= closed_to]
+
+        # Counts of a tick lie in its long window, and a late row changes the ticks of the long window after it.
+        spans = [(closed_to - long_window, horizon), *((tick - long_window, tick + long_window) for tick in late)]
+        days = {str(dt.date(1970, 1, 1) + dt.timedelta(days=day)) for a, b in spans for day in range(a // 86_400, b // 86_400 + 1)}
+        totals = increments.summed(
+            increments.read_days(self.spark, self.paths.counts, self.count_schema, days, batch_id), (*self.keys, "tick_start")
+        )
         counts = ticks.window_counts_from_ticks(totals, self.cfg, self.keys)
         scored = counts.withColumn("score", score.score(self.cfg)).withColumn(
             "detected", (F.col("sta_count") > 0) & (F.col("score") > F.lit(self.cfg.threshold))
         )
-        closing = scored.filter(is_new)
-        if previous is not None:
-            late = parts.filter((batch == batch_id) & (tick <= F.lit(previous))).select(*self.keys, "tick_start").distinct()
+        closing = scored.filter((second > closed_to) & (second <= horizon))
+        if late:
             offsets = F.explode(F.sequence(F.lit(0), F.lit(self.cfg.lta_ticks - 1))).alias("k")
-            reopened = late.select(*self.keys, "tick_start", offsets).select(
-                *self.keys, shift_time(tick, F.col("k") * self.cfg.tick_seconds).alias("tick_start")
-            ).filter(tick <= F.lit(previous)).distinct()
-            again = joins.join_small(scored, reopened, [*self.keys, "tick_start"], "left_semi")
-            closing = closing.unionByName(again)
+            changed = own.filter(second <= closed_to).select(*self.keys, "tick_start", offsets)
+            moved = shift_time(F.col("tick_start"), F.col("k") * self.cfg.tick_seconds).alias("tick_start")
+            reopened = changed.select(*self.keys, moved).filter(second <= closed_to).distinct()
+            on = [scored[key].eqNullSafe(reopened[key]) for key in (*self.keys, "tick_start")]
+            closing = closing.unionByName(scored.join(reopened, on, "left_semi"))
         columns = [*self.keys, "tick_start", *CLOSED_COLUMNS]
         increments.write_batch(closing.select(*columns), self.paths.closed, batch_id)
         closed_now = self.spark.read.schema(self.closed_schema).parquet(
@@ -201,12 +207,17 @@ class DetectorStream:
         """Staged lines of the detected (else non-empty) ticks among ``closed_now``, with the score."""
         wanted = F.col("detected") if detected_only else F.col("sta_count") > 0
         found = closed_now.filter(wanted).select("tick_start", "score")
-        span = found.agg(F.min("tick_start").alias("lo"), F.max("tick_start").alias("hi")).first()
-        staged = increments.read_batches(self.spark, self.paths.lines, LINE_SCHEMA, batch_id)
-        if span["lo"] is None:
-            return staged.limit(0).select("seq_no", "line_no", "line", "tick_start", F.lit(None).cast("double").alias("score"))
-        in_span = staged.filter(F.col("tick_start").between(F.lit(span["lo"]), F.lit(span["hi"])))
-        return joins.join_small(in_span, found, ["tick_start"]).select("seq_no", "line_no", "line", "tick_start", "score")
+        days = {row[0] for row in found.select(increments.utc_day(F.col("tick_start"))).distinct().collect()}
+        staged = increments.read_days(self.spark, self.paths.lines, LINE_SCHEMA, days, batch_id)
+        return staged.join(found, "tick_start").select("seq_no", "line_no", "line", "tick_start", "score")
+
+    def _withdraw(self, closed_now: DataFrame) -> None:
+        """Empty the detection folders of ticks that late rows have pushed below the threshold."""
+        kept = {folder.rpartition("=")[2]: folder for folder, _ in existing(self.spark, f"{self.paths.detections_archive}/tick_start=*")}
+        folder = archive.tick_folder(F.col("tick_start")).alias("folder")
+        for row in closed_now.filter("NOT detected AND sta_count > 0").select(folder).collect() if kept else ():
+            if row["folder"] in kept:
+                self.spark.createDataFrame([], "value STRING").write.mode("overwrite").text(kept[row["folder"]])
 
     def _publish(self, closed_now: DataFrame, batch_id: int) -> None:
         if self.archives:
@@ -220,6 +231,7 @@ class DetectorStream:
             archive.write_text_archive(
                 hits, self.paths.detections_archive, archive.render_pair(F.col("line"), F.col("score")), only_given_ticks=True
             )
+            self._withdraw(closed_now)
         if self.echo:
             report = closed_now.select(
                 "tick_start", F.format_string("%s score %s", F.col("tick_start").cast("string"), F.col("score")).alias("line")
@@ -231,7 +243,7 @@ class DetectorStream:
             )
             print_lines(detected, order_by=("tick_start",))
         if self.inspect_lines:
-            inspection.inspect(self.spark, self._lines_of(closed_now, batch_id), echo=False).select("report").show(truncate=False)
+            inspection.inspect(self._lines_of(closed_now, batch_id))
         if self.running_total:
             total = self.closed_ticks().filter("detected").count()
             print(f"detections so far: {total}")
@@ -264,9 +276,9 @@ class DetectorStream:
 
     def detected_messages(self) -> DataFrame:
         """Every staged line of a detected tick with the tick's score."""
-        staged = increments.read_batches(self.spark, self.paths.lines, LINE_SCHEMA)
         found = self.detections().select("tick_start", "score")
-        return joins.join_small(staged, found, ["tick_start"]).select("seq_no", "line_no", "line", "tick_start", "score")
+        staged = increments.read_days(self.spark, self.paths.lines, LINE_SCHEMA, None)
+        return staged.join(found, "tick_start").select("seq_no", "line_no", "line", "tick_start", "score")
 
     def read_detections_archive(self) -> DataFrame:
         return self._read_line_archive(self.paths.detections_archive)

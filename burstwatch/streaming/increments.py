@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from burstwatch.sources.tables import existing
+
 BATCH_COL = "batch_id"
 
 
@@ -50,3 +52,34 @@ def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Data
     """Per key, ``columns`` as the latest batch wrote them."""
     picked = F.max_by(F.struct(*columns), F.col(BATCH_COL)).alias("_latest")
     return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
+
+
+def utc_day(time: Column) -> Column:
+    """The UTC day of a timestamp as ``yyyy-mm-dd``, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")).cast("string")
+
+
+def write_batch_by_day(rows: DataFrame, path: str, batch_id: int, time_col: str) -> None:
+    """Write one batch's rows into a folder per UTC day, replacing any earlier attempt."""
+    placed = rows.withColumn("day", utc_day(F.col(time_col))).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+    writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("day", BATCH_COL).parquet(path)
+
+
+def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """Rows that one batch wrote by day."""
+    return _read_folders(spark, path, schema, [f for f, _ in existing(spark, f"{path}/day=*/{BATCH_COL}={batch_id}")])
+
+
+def read_days(spark: SparkSession, path: str, schema: str, days: set[str] | None, upto: int | None = None) -> DataFrame:
+    """Rows of the given days (all when None) from batches up to ``upto``; other folders are not even listed."""
+    folders = [folder for folder, _ in existing(spark, f"{path}/day=*") if days is None or folder[-10:] in days]
+    rows = _read_folders(spark, path, schema, folders)
+    return rows if upto is None else rows.filter(F.col(BATCH_COL) <= upto)
+
+
+def _read_folders(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
+    full = f"{schema}, day STRING, {BATCH_COL} BIGINT"
+    if not folders:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(*folders)
