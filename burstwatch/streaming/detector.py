@@ -27,7 +27,6 @@ checkpoint, so a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,7 +44,6 @@ from burstwatch.sources.tables import existing
 from burstwatch.streaming import increments
 
 LINE_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP"
-PROGRESS_SCHEMA = "newest BIGINT"
 CLOSED_COLUMNS = ["sta_count", "lta_count", "score", "detected"]
 
 
@@ -152,25 +150,17 @@ class DetectorStream:
 
     def finish(self) -> None:
         """Close every tick still open; call once the input has ended."""
-        done = [int(folder.rpartition("=")[2]) for folder, _ in existing(self.spark, f"{self.paths.progress}/*=*")]
-        self._close(max(done, default=-1) + 1, final=True)
+        self._close(increments.last_batch(self.spark, self.paths.progress) + 1, final=True)
 
     # -- closing ---------------------------------------------------------
 
-    def _newest_before(self, batch_id: int) -> int | None:
-        """Newest tick of all earlier batches, in seconds since the epoch."""
-        folder = increments.batch_folder(self.paths.progress, batch_id - 1)
-        row = self.spark.read.schema(PROGRESS_SCHEMA).parquet(folder).first() if existing(self.spark, folder) else None
-        return row and row["newest"]
-
     def _close(self, batch_id: int, final: bool) -> None:
         own = increments.read_batch(self.spark, self.paths.counts, self.count_schema, batch_id)
         second = F.unix_seconds("tick_start")
-        before = self._newest_before(batch_id)
+        before = increments.newest_before(self.spark, self.paths.progress, batch_id)
         came = [] if final else [row[0] for row in own.select(second).distinct().collect()]
         newest = max([*came, *([before] if before is not None else [])], default=None)
-        progress = self.spark.createDataFrame([(newest,)], PROGRESS_SCHEMA)
-        increments.write_batch(progress, self.paths.progress, batch_id)
+        increments.note_newest(self.spark, self.paths.progress, batch_id, newest)
         if newest is None:
             return
         long_window = self.cfg.lta_seconds
@@ -180,7 +170,7 @@ class DetectorStream:
 
         # Counts of a tick lie in its long window, and a late row changes the ticks of the long window after it.
         spans = [(closed_to - long_window, horizon), *((tick - long_window, tick + long_window) for tick in late)]
-        days = {str(dt.date(1970, 1, 1) + dt.timedelta(days=day)) for a, b in spans for day in range(a // 86_400, b // 86_400 + 1)}
+        days = increments.days_of(spans)
         totals = increments.summed(
             increments.read_days(self.spark, self.paths.counts, self.count_schema, days, batch_id), (*self.keys, "tick_start")
         )

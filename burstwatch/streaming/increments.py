@@ -11,6 +11,7 @@ arrive never changes a result.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from burstwatch.sources.tables import existing
 
 BATCH_COL = "batch_id"
+PROGRESS_SCHEMA = "newest BIGINT"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -54,6 +56,27 @@ def latest(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Data
     return rows.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in columns])
 
 
+def last_batch(spark: SparkSession, progress: str) -> int:
+    """Number of the last batch noted in ``progress``, or -1."""
+    return max((int(folder.rpartition("=")[2]) for folder, _ in existing(spark, f"{progress}/{BATCH_COL}=*")), default=-1)
+
+
+def newest_before(spark: SparkSession, progress: str, batch_id: int) -> int | None:
+    """Newest time of all batches before ``batch_id``, in seconds since the epoch."""
+    folder = batch_folder(progress, batch_id - 1)
+    row = spark.read.schema(PROGRESS_SCHEMA).parquet(folder).first() if existing(spark, folder) else None
+    return row and row["newest"]
+
+
+def note_newest(spark: SparkSession, progress: str, batch_id: int, newest: int | None) -> None:
+    write_batch(spark.createDataFrame([(newest,)], PROGRESS_SCHEMA), progress, batch_id)
+
+
+def days_of(spans: list[tuple[int, int]]) -> set[str]:
+    """UTC days that spans of seconds since the epoch touch."""
+    return {str(dt.date(1970, 1, 1) + dt.timedelta(days=day)) for a, b in spans for day in range(a // 86_400, b // 86_400 + 1)}
+
+
 def utc_day(time: Column) -> Column:
     """The UTC day of a timestamp as ``yyyy-mm-dd``, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")).cast("string")

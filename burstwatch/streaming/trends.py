@@ -5,12 +5,12 @@ the counts to the partial store, so the reports over the summed counts equal
 a batch run whatever order rows arrive in.  Windows close once the newest
 window start seen is ``close_after_seconds`` beyond their end; with ``echo``
 each closing window's report is printed, and a late row reprints its window.
+The store is laid out by day, and a batch reads only the days of the windows it
+prints.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,37 +31,35 @@ class TrendStream:
         self.specs = tuple(specs)
         self.k = k
         self.echo = echo
-        self.close_after = dt.timedelta(seconds=close_after_seconds)
-        increments.ensure_table(spark, self.counts, COUNT_SCHEMA)
-
-    def _parts(self, upto: int | None = None) -> DataFrame:
-        return increments.read_batches(self.spark, self.counts, COUNT_SCHEMA, upto)
+        self.progress = f"{base}/state/progress"
+        self.close_after = close_after_seconds
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         partial = trends.report_counts(contents(batch.select("arrival_time", "payload")), self.specs)
-        increments.write_batch(partial, self.counts, batch_id)
+        increments.write_batch_by_day(partial, self.counts, batch_id, "window_start")
         if self.echo:
             self._print_closing(batch_id, final=False)
 
     def _print_closing(self, batch_id: int, final: bool) -> None:
-        parts = self._parts(batch_id)
-        batch = F.col(increments.BATCH_COL)
-        bounds = parts.agg(
-            F.max("window_start").alias("newest"),
-            F.max(F.when(batch < batch_id, F.col("window_start"))).alias("before"),
-        ).first()
-        if bounds["newest"] is None:
+        own = increments.read_batch(self.spark, self.counts, COUNT_SCHEMA, batch_id)
+        own = own.select("report", "window_start").distinct()
+        start = F.unix_seconds("window_start")
+        before = increments.newest_before(self.spark, self.progress, batch_id)
+        came = [] if final else [row[0] for row in own.select(start).distinct().collect()]
+        newest = max([*came, *([before] if before is not None else [])], default=None)
+        increments.note_newest(self.spark, self.progress, batch_id, newest)
+        if newest is None:
             return
-        start = F.col("window_start")
-        seconds = {name: s for name, s, _ in self.specs}
-        length = F.coalesce(*[F.when(F.col("report") == name, F.lit(s)) for name, s in seconds.items()])
-        end = F.timestamp_seconds(F.unix_seconds(start) + length)
-        closes = F.lit(True) if final else end <= F.lit(bounds["newest"] - self.close_after)
-        was_closed = F.lit(False) if bounds["before"] is None else end <= F.lit(bounds["before"] - self.close_after)
-        touched = parts.filter(batch == batch_id).select("report", "window_start").distinct()
+        lengths = {name: seconds for name, seconds, _ in self.specs}
+        end = start + F.coalesce(*[F.when(F.col("report") == name, F.lit(s)) for name, s in lengths.items()])
+        longest = max(lengths.values())
+        closed_to = min(came, default=newest) if before is None else before - self.close_after
+        horizon = newest + longest if final else newest - self.close_after
+        spans = [(closed_to - longest, horizon), *((window, window) for window in came if window <= closed_to)]
+        parts = increments.read_days(self.spark, self.counts, COUNT_SCHEMA, increments.days_of(spans), batch_id)
         totals = increments.summed(parts, ("report", "window_start", "token"))
-        flagged = totals.join(touched.withColumn("_touched", F.lit(True)), ["report", "window_start"], "left")
-        closing = flagged.filter(closes & (~was_closed | F.coalesce(F.col("_touched"), F.lit(False)))).drop("_touched")
+        flagged = totals.join(own.withColumn("_touched", F.lit(True)), ["report", "window_start"], "left")
+        closing = flagged.filter((end <= horizon) & ((end > closed_to) | F.coalesce("_touched", F.lit(False)))).drop("_touched")
         report = trends.rank_reports(closing, self.k)
         text = report.select(
             "report", "window_start", "rank",
@@ -80,12 +78,11 @@ class TrendStream:
     def run_available(self, source: DataFrame) -> None:
         self.start(source, available_now=True).awaitTermination()
         if self.echo:
-            last = self._parts().agg(F.max(increments.BATCH_COL)).first()[0]
-            self._print_closing(int(last if last is not None else -1) + 1, final=True)
+            self._print_closing(increments.last_batch(self.spark, self.progress) + 1, final=True)
 
     def token_counts(self, report: str | None = None) -> DataFrame:
         """``report, window_start, token, n`` summed over every committed batch."""
-        parts = self._parts()
+        parts = increments.read_days(self.spark, self.counts, COUNT_SCHEMA, None)
         if report is not None:
             parts = parts.filter(F.col("report") == report)
         return increments.summed(parts, ("report", "window_start", "token"))
