@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.config import DEFAULT, DetectorConfig
+from burstwatch.operators import lines, terms, wire
 from burstwatch.plans.ingest import IngestOutputs
 from burstwatch.plans.trends import REPORTS
-from burstwatch.session import scratch_path
-from burstwatch.sources.tables import stream_feed_lines, stream_shard_records
+from burstwatch.session import saved, scratch_path
+from burstwatch.sinks.console import printed
+from burstwatch.sources.tables import read_tracked_terms, stream_feed_lines, stream_shard_records
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.event_time import EventTimeCounts
 from burstwatch.streaming.ingest import IngestStream
@@ -92,7 +94,43 @@ def stream_detected_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_detected_ticks_by_lang(spark: SparkSession, root: str) -> DataFrame:
     """Burst minutes detected separately for each message language."""
-    return _detector(spark, root, "lang-stream", keys=("lang",)).detections()
+
+    def by_lang(records: DataFrame) -> DataFrame:
+        return wire.with_line_lang(lines.record_lines(records, keep=("arrival_time",))).select("arrival_time", "lang")
+
+    return _detector(spark, root, "lang-stream", keys=("lang",), messages=by_lang).detections()
+
+
+def stream_detected_ticks_by_term(spark: SparkSession, root: str) -> DataFrame:
+    """Burst minutes detected separately for each active tracked term."""
+    active = saved(terms.active_terms(read_tracked_terms(spark, root)), "terms")
+
+    def by_term(records: DataFrame) -> DataFrame:
+        contents = wire.wire_content(lines.record_lines(records, keep=("arrival_time",)))
+        return terms.mentions(contents.select("arrival_time", "content"), active).select("arrival_time", "term")
+
+    return _detector(spark, root, "term-stream", keys=("term",), messages=by_term).detections()
+
+
+def stream_detected_ticks_event_time(spark: SparkSession, root: str, delay_seconds: int = 3600) -> DataFrame:
+    """Burst minutes by the messages' own times; those that arrive later than ``delay_seconds`` never count."""
+
+    def on_time(records: DataFrame) -> DataFrame:
+        parsed = wire.parse_wire(lines.record_lines(records, keep=("arrival_time",)))
+        lag = F.unix_micros("arrival_time") - F.unix_micros("event_time")
+        return parsed.filter(lag <= delay_seconds * 1_000_000).select(F.col("event_time").alias("arrival_time"))
+
+    return _detector(spark, root, "event-detection-stream", messages=on_time).detections()
+
+
+def stream_score_console(spark: SparkSession, root: str) -> DataFrame:
+    """Print the score of every minute from the first with lines to the last, as the stream left it."""
+    closed = saved(_detector(spark, root, "score-stream").closed_ticks(), "closed-ticks")
+    filled = closed.filter("sta_count > 0")
+    bounds = filled.agg(F.min("tick_start").alias("first"), F.max("tick_start").alias("last")).filter("first IS NOT NULL")
+    grid = bounds.select(F.explode(F.sequence("first", "last", F.expr(f"INTERVAL {DEFAULT.tick_seconds} SECONDS"))).alias("tick_start"))
+    scores = grid.join(filled, "tick_start", "left").select("tick_start", F.coalesce("score", F.lit(0.0)).alias("score"))
+    return printed(scores.withColumn("line", F.col("score").cast("string")), "scores", ("tick_start",))
 
 
 def stream_archive_detections(spark: SparkSession, root: str) -> DataFrame:

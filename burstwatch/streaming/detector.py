@@ -27,7 +27,7 @@ checkpoint, so a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions.time import floor_time, shift_time
-from burstwatch.operators import lines, score, ticks, wire
+from burstwatch.operators import lines, score, ticks
 from burstwatch.plans import inspection
 from burstwatch.sinks import archive
 from burstwatch.sinks.console import print_lines
@@ -77,8 +77,9 @@ class StreamPaths:
 class DetectorStream:
     """Runs the detector over a stream of records through ``foreachBatch``.
 
-    ``keys`` splits the detector into independent series (``("lang",)`` runs
-    one per message language).  ``keep_lines`` stages every line so detected
+    ``messages`` says what is counted instead of record lines: it turns records
+    into one row per message with ``arrival_time``, the time that counts, and
+    ``keys``, which split the detector into independent series.  ``keep_lines`` stages every line so detected
     ticks can be listed and archived; ``archives`` writes the scored-line,
     counts and detection archives as ticks close; ``echo`` prints each closing tick's
     score and each detection's line count; ``inspect_lines`` registers the
@@ -92,6 +93,7 @@ class DetectorStream:
         paths: StreamPaths,
         cfg: DetectorConfig = DEFAULT,
         keys: Sequence[str] = (),
+        messages: Callable[[DataFrame], DataFrame] | None = None,
         keep_lines: bool = False,
         archives: bool = False,
         echo: bool = False,
@@ -99,12 +101,13 @@ class DetectorStream:
         running_total: bool = False,
         close_after_seconds: int = 60,
     ) -> None:
-        if keys and (keep_lines or archives):
-            raise ValueError("keyed detectors keep neither lines nor archives")
+        if messages and (keep_lines or archives or inspect_lines):
+            raise ValueError("only detectors of record lines keep lines or archives")
         self.spark = spark
         self.paths = paths
         self.cfg = cfg
         self.keys = tuple(keys)
+        self.messages = messages
         self.keep_lines = keep_lines or archives or inspect_lines
         self.archives = archives
         self.echo = echo
@@ -125,12 +128,10 @@ class DetectorStream:
     # -- per batch -------------------------------------------------------
 
     def _partial_counts(self, batch: DataFrame) -> DataFrame:
-        if not self.keys:
+        if self.messages is None:
             counted = lines.with_line_count(batch.select("arrival_time", "payload"))
             return ticks.per_tick(counted, self.cfg, "arrival_time", F.col("n_lines"))
-        line_rows = lines.record_lines(batch.select("arrival_time", "payload"), keep=("arrival_time",))
-        keyed = wire.with_line_lang(line_rows).select("arrival_time", "lang")
-        return ticks.per_tick(keyed, self.cfg, "arrival_time", keys=self.keys)
+        return ticks.per_tick(self.messages(batch), self.cfg, "arrival_time", keys=self.keys)
 
     def _staged_lines(self, batch: DataFrame) -> DataFrame:
         line_rows = lines.record_lines(batch.select("seq_no", "arrival_time", "payload"), keep=("seq_no", "arrival_time"))
