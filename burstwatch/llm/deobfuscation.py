@@ -23,9 +23,25 @@ for _offset in (ord("a"), ord("A")):
     SYMBOL[_offset : _offset + 26] = np.arange(1, 27)
 
 STANDS_FOR = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l",
-}
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "g",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "(": "c",
+    "€": "e",
+    "£": "l",
+}
 EDGES = ".,;:!?\"'()[]{}<>|*#%&/\\~`=_-"
 SWAP, DROP, REPEAT = 0.5, 2.5, 1.5
 READINGS = 3

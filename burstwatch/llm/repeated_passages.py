@@ -10,8 +10,9 @@ hashes, in three steps that keep the sorted set small:
    nowhere else hold no repeats.
 2. Fragments that are equal as a whole are repeats from end to end.
 3. The rest, the ends of repeated passages, are gathered by anchor.  Their
-   suffixes are merge-sorted by the hash of their first ``PASSAGE`` bytes, and
-   neighbours that agree are confirmed by a second, independent hash.
+   suffixes from the anchor on are merge-sorted, neighbours are extended to
+   both sides by binary search, and matches of ``PASSAGE`` bytes or more are
+   confirmed by a second, independent hash.
 
 Scaling: fragments are numbers of about 85 bytes of text each, and are counted
 before they are shuffled.  Only one copy of each distinct fragment from step 3
@@ -27,7 +28,6 @@ columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,35 +36,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.llm.shingles import mixed
+from burstwatch.llm.suffixes import PrefixHashes, suffix_order
 from burstwatch.llm.tables import read
 from burstwatch.session import saved
 
 PASSAGE, GRAM = 200, 32
-GROUP = 5_000
+GROUP = 2_000
 CHUNK_BYTES = 2 << 20
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)  # odd, so that they have inverses modulo 2**64
-LETTERS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
-
-
-@lru_cache(maxsize=4)
-def _powers(number: int, length: int) -> np.ndarray:
-    powers = np.full(length, number, np.uint64)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-class PrefixHashes:
-    """Hash of any stretch of some bytes in constant time, from sums over its prefixes."""
-
-    def __init__(self, data: np.ndarray, which: int = 0) -> None:
-        length = 1 << max(16, len(data).bit_length())
-        base = BASES[which]
-        self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(LETTERS[which][data] * _powers(base, length)[: len(data)], out=self._sums[1:])
-        self._shift = _powers(pow(base, -1, 1 << 64), length)
-
-    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
-        return mixed((self._sums[ends] - self._sums[starts]) * self._shift[: len(self._sums)][starts])
 
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
@@ -129,56 +107,89 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary())], [*names, "piece"])
 
 
-def repeated_windows(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Piece, offset, hash and repetition of every window, in the order of the window hashes."""
-    data = np.frombuffer(b"".join(pieces), np.uint8)
-    lengths = np.array([len(piece) for piece in pieces])
-    counts, begins = lengths - PASSAGE + 1, np.cumsum(lengths) - lengths
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = begins[piece] + offset
-    hashes = PrefixHashes(data).of(at, at + PASSAGE)
-    order = np.argsort(hashes, kind="stable")
-    hashes, at = hashes[order], at[order]
-    second = PrefixHashes(data, 1).of(at, at + PASSAGE)
-    same = (hashes[1:] == hashes[:-1]) & (second[1:] == second[:-1])
-    repeated = np.zeros(len(at), bool)
-    repeated[1:] |= same
-    repeated[:-1] |= same
-    first = np.concatenate([[True], ~same])
-    return piece[order], offset[order], mixed(hashes ^ second), repeated, first
+def repeated_starts(hashes: PrefixHashes, at: np.ndarray, left: np.ndarray, right: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Where passages start that also start elsewhere in their group.
+
+    The suffixes at the anchors ``at`` may reach ``left`` bytes back and
+    ``right`` bytes on.  In suffix order the extension to the right shrinks
+    with the distance, so a search outwards from each suffix ends once no
+    further neighbour can add a passage.
+    """
+    order = suffix_order(hashes, at, right, group)
+    one, next_one = order[:-1], order[1:]
+    shared = hashes.common(at[one], at[next_one], np.minimum(right[one], right[next_one]))
+    shared[group[one] != group[next_one]] = 0
+    second = PrefixHashes(hashes.data, 1)
+    marks = np.zeros(len(hashes.data) + 1, np.int64)
+    for direction in (1, -1):
+        here, distance = np.arange(len(order)), 0
+        reach = right[order]
+        while True:
+            distance += 1
+            there = here + direction * distance
+            inside = (there >= 0) & (there < len(order))
+            here, there, reach = here[inside], there[inside], reach[inside]
+            reach = np.minimum(reach, shared[np.minimum(there, there - direction)])
+            able = reach + left[order[here]] >= PASSAGE
+            here, there, reach = here[able], there[able], reach[able]
+            if not here.size:
+                break
+            own, other = order[here], order[there]
+            back = hashes.common(at[own], at[other], np.minimum(left[own], left[other]), back=True)
+            start, stop = at[own] - back, at[own] + reach
+            confirmed = second.of(start, stop) == second.of(at[other] - back, at[other] + reach)
+            found = confirmed & (back + reach >= PASSAGE)
+            np.add.at(marks, start[found], 1)
+            np.add.at(marks, stop[found] - PASSAGE + 1, -1)
+            more = back < left[own]
+            here, reach = here[more], reach[more]
+    return np.flatnonzero(np.cumsum(marks) > 0)
 
 
 def _spans(rows: list[tuple]) -> pa.RecordBatch:
     """Repeated spans of single fragments, and the distinct windows of groups split over several tasks."""
-    split, single, keys, starts = (np.array([row[k] for row in rows]) for k in range(4))
-    piece, offset, hashes, repeated, first = repeated_windows([row[4] for row in rows])
-    found = repeated & single[piece]
-    order = np.lexsort((offset[found], piece[found]))
-    where, begin = piece[found][order], offset[found][order]
-    opens = np.ones(len(begin), bool)
-    opens[1:] = (where[1:] != where[:-1]) | (begin[1:] > begin[:-1] + PASSAGE)
-    closes = np.append(opens[1:], True)[: len(begin)]
-    shared = first & split[piece]
-    at = starts[piece[shared]] + offset[shared]
-    key = np.concatenate([keys[where[opens]], keys[piece[shared]]])
-    start = np.concatenate([starts[where[opens]] + begin[opens], at])
-    stop = np.concatenate([starts[where[closes]] + begin[closes] + PASSAGE, at + PASSAGE])
-    window = pa.array(np.concatenate([np.zeros(opens.sum(), np.int64), hashes[shared].view(np.int64)]))
-    return pa.RecordBatch.from_arrays([pa.array(key), pa.array(start), pa.array(stop), window], ["text_key", "start", "stop", "window"])
+    group, split, single, keys, starts = (np.array([row[k] for row in rows]) for k in (0, 2, 3, 4, 5))
+    anchors = np.array([row[1] for row in rows], np.int64).view(np.uint64)
+    lengths = np.array([len(row[6]) for row in rows])
+    data = np.frombuffer(b"".join(row[6] for row in rows), np.uint8)
+    piece, ends = np.repeat(np.arange(len(rows)), lengths), np.cumsum(lengths)
+    begins, hashes = ends - lengths, PrefixHashes(data)
+
+    grams = hashes.of(slice(0, len(data) - GRAM + 1), slice(GRAM, None))
+    at = np.flatnonzero(grams == anchors[piece[: len(grams)]])
+    at = at[at + GRAM <= ends[piece[at]]]
+    owner = piece[at]
+    left, right = np.minimum(at - begins[owner], PASSAGE - GRAM), np.minimum(ends[owner] - at, PASSAGE)
+    found = repeated_starts(hashes, at, left, right, group[owner])
+    found = found[single[piece[found]]]
+    opens = np.ones(len(found), bool)
+    opens[1:] = (piece[found[1:]] != piece[found[:-1]]) | (found[1:] > found[:-1] + PASSAGE)
+    closes = np.append(opens[1:], True)[: len(found)]
+
+    windows = np.flatnonzero(split[piece] & (np.arange(len(data)) + PASSAGE <= ends[piece]))
+    both = hashes.of(windows, windows + PASSAGE)
+    if len(windows):
+        both = mixed(both ^ PrefixHashes(data, 1).of(windows, windows + PASSAGE))
+    first = np.unique(mixed(both) ^ group[piece[windows]].astype(np.uint64), return_index=True)[1]
+    begin = np.concatenate([found[opens], windows[first]])
+    stop = np.concatenate([found[closes], windows[first]]) + PASSAGE
+    shift = starts[piece[begin]] - begins[piece[begin]]
+    window = np.concatenate([np.zeros(opens.sum(), np.int64), both[first].view(np.int64)])
+    columns = [pa.array(column) for column in (keys[piece[begin]], begin + shift, stop + shift, window)]
+    return pa.RecordBatch.from_arrays(columns, ["text_key", "start", "stop", "window"])
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find repeats among fragments sorted by anchor and block, a few whole groups at a time."""
-    rows, held, group = [], 0, None
+    rows, held, number, group = [], 0, 0, None
     for batch in batches:
         for anchor, block, *row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if (anchor, block) != group:
                 if held >= CHUNK_BYTES:
                     yield _spans(rows)
                     rows, held = [], 0
-                group = (anchor, block)
-            rows.append(tuple(row))
+                group, number = (anchor, block), number + 1
+            rows.append((number, anchor, *row))
             held += len(row[-1])
     if rows:
         yield _spans(rows)

@@ -1,0 +1,83 @@
+"""Order and common extensions of suffixes, compared by prefix hashes."""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+
+from burstwatch.llm.shingles import mixed
+
+BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)  # odd, so that they have inverses modulo 2**64
+LETTERS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
+
+
+@lru_cache(maxsize=4)
+def _powers(number: int, length: int) -> np.ndarray:
+    powers = np.full(length, number, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+class PrefixHashes:
+    """Polynomial hash of any stretch of some bytes in constant time, from sums over its prefixes."""
+
+    def __init__(self, data: np.ndarray, which: int = 0) -> None:
+        length = 1 << max(16, len(data).bit_length())
+        base = BASES[which]
+        self.data = data
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(LETTERS[which][data] * _powers(base, length)[: len(data)], out=self._sums[1:])
+        self._shift = _powers(pow(base, -1, 1 << 64), length)
+
+    def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._shift[: len(self._sums)][starts])
+
+    def common(self, a: np.ndarray, b: np.ndarray, limit: np.ndarray, back: bool = False) -> np.ndarray:
+        """Bytes in common after ``a`` and ``b``, or before them, up to ``limit``, by binary search."""
+        length = np.zeros(len(a), np.int64)
+        step = 1 << max(0, int(limit.max(initial=1)).bit_length() - 1)
+        while step:
+            tried = np.where(length + step <= limit, step, 0)
+            one, other = (a - length - tried, b - length - tried) if back else (a + length, b + length)
+            length += np.where(self.of(one, one + tried) == self.of(other, other + tried), tried, 0)
+            step //= 2
+        return length
+
+
+def suffix_order(hashes: PrefixHashes, at: np.ndarray, limit: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """Merge sort of the suffixes that start ``at``, within each group.
+
+    A suffix ends after ``limit`` bytes.  Groups are numbers in ascending
+    order.  All merges of one width are made at once: each suffix finds its
+    place in the neighbouring run by binary search, and a comparison finds the
+    first differing byte by binary search as well.
+    """
+    order = np.arange(len(at))
+    first = np.searchsorted(group, group)
+    last = np.searchsorted(group, group, "right")
+    place = order - first
+
+    def before(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        ends = np.minimum(limit[x], limit[y])
+        same = hashes.common(at[x], at[y], ends)
+        over = same == ends
+        safe = np.where(over, 0, same)
+        differs = hashes.data[at[x] + safe].astype(np.int16) - hashes.data[at[y] + safe]
+        rest = np.where(limit[x] != limit[y], limit[x] - limit[y], x - y)
+        return np.where(over, rest, differs) < 0
+
+    width = 1
+    while width < (last - first).max(initial=0):
+        run = place // width
+        low = np.minimum(first + (run ^ 1) * width, last)
+        high, begin = np.minimum(low + width, last), low.copy()
+        while (open_ := np.flatnonzero(low < high)).size:
+            middle = (low[open_] + high[open_]) // 2
+            less = before(order[middle], order[open_])
+            low[open_[less]] = middle[less] + 1
+            high[open_[~less]] = middle[~less]
+        merged = np.empty_like(order)
+        merged[first + (run & ~1) * width + place % width + low - begin] = order
+        order, width = merged, 2 * width
+    return order
