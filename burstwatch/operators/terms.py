@@ -68,7 +68,8 @@ def with_terms(rows: DataFrame, terms: DataFrame, text_col: str = "content") ->
     def mentioned(term):
         quoted = F.concat(F.lit("\\Q"), F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
         pattern = F.concat(F.lit("(?iu)" + NOT_WORD_BEFORE), quoted, F.lit(NOT_WORD_AFTER))
-        return F.array_contains(runs, term) | F.regexp_like(F.col(text_col), pattern)
+        # A term that is one run was looked up as a whole.
+        return F.regexp_like(term, F.lit(f"^{WORD_RUN}$")) | F.regexp_like(F.col(text_col), pattern)
 
     found = rows.withColumn("_by_run", by_run).withColumn("terms", F.array_sort(F.filter(candidates, mentioned)))
     return found.drop("_by_run").filter(F.size("terms") > 0)
