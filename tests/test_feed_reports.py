@@ -110,3 +110,16 @@ def test_event_time_detections_leave_out_late_messages(spark, data_dir):
 )
 def test_streams_end_equal_to_batch_jobs(spark, root, stream, batch):
     assert spark_bag(stream(spark, root)) == spark_bag(batch(spark, root))
+
+
+def test_tracked_lines_match_searching_each_term(spark, root):
+    table = spark.read.parquet(f"{root}/tracked_terms.parquet").filter("kind = 'track' AND active AND term IS NOT NULL").collect()
+    terms = sorted({r.term.strip().lower() for r in table} - {""})
+    want = Counter()
+    for r in records(root):
+        for k, line in enumerate(split_lines(r["payload"])):
+            content = (parsed(line) or {}).get("content")
+            if isinstance(content, str):
+                found = tuple(t for t in terms if re.search(rf"(?<!\w){re.escape(t)}(?!\w)", content, re.IGNORECASE))
+                want[r["seq_no"], k, content, found] += bool(found)
+    assert spark_bag(wire.tracked_lines(spark, root)) == +want
