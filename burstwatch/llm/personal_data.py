@@ -6,7 +6,7 @@ such as ``name (at) host (dot) org`` or a phone number without its plus sign.
 Boosted trees score these candidates by format and context.  They learn from
 a sample of at most ``TRAINING_CANDIDATES`` candidates, in which the strictly
 valid ones count as personal data, and their threshold is set on a third of
-the sample held back, so that ``PRECISION`` of what it accepts is right.
+the sampled texts held back, so that ``PRECISION`` of what it accepts is right.
 
 Finding spans is one pass over the texts without a shuffle.  Only the sample
 of numbers that describe candidates reaches the driver, never a text.
@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,7 @@ CUES = {
 CONTEXT = 32
 TRAINING_CANDIDATES = 20_000
 PRECISION = 0.98
+EXAMPLE_TYPES = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.float64()), pa.bool_())
 
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -134,24 +136,32 @@ def describe(text: str, span: Span) -> list[float]:
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, right = [], []
+        rows = []
         for value in batch.column(0):
             text = value.as_py() or ""
+            source = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
             strict = set(strict_spans(text))
             for span in candidates(text):
-                rows.append([float(v) for v in describe(text, span)])
-                right.append(span in strict)
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(right, pa.bool_())], ["x", "y"])
+                rows.append((source, *span[:2], [float(v) for v in describe(text, span)], span in strict))
+        columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(EXAMPLE_TYPES)]
+        yield pa.RecordBatch.from_arrays(columns, ["source", "start", "kind", "x", "y"])
+
+
+def training_sample(docs: DataFrame, limit: int) -> DataFrame:
+    """``limit`` candidates by a hash of their text and place; copies of a text count once."""
+    texts = docs.filter(F.col("text").rlike("[0-9@]")).select(F.col("text").cast("string"))
+    place = ["source", "start", "kind"]
+    examples = texts.mapInArrow(_examples, "source BIGINT, start BIGINT, kind BIGINT, x ARRAY<DOUBLE>, y BOOLEAN")
+    return examples.dropDuplicates(place).orderBy(F.xxhash64(*place), *place).limit(limit)
 
 
 def fit_selector(docs: DataFrame, limit: int = TRAINING_CANDIDATES) -> tuple[BoostedTrees, float] | None:
     """Trees and threshold from a sample of ``limit`` candidates, or None without both kinds of examples."""
-    texts = docs.filter(F.col("text").rlike("[0-9@]")).select(F.col("text").cast("string"))
-    sample = texts.mapInArrow(_examples, "x ARRAY<DOUBLE>, y BOOLEAN").orderBy(F.xxhash64("x", "y"), "x").limit(limit).collect()
+    sample = training_sample(docs, limit).collect()
     if not sample:
         return None
     x, y = np.array([r.x for r in sample]), np.array([r.y for r in sample], float)
-    held = np.arange(len(y)) % 3 == 0
+    held = np.array([r.source % 3 == 0 for r in sample])  # whole texts, so that none is on both sides
     if min(y[held].sum(), (1 - y[held]).sum(), y[~held].sum(), (1 - y[~held]).sum()) < 1:
         return None
     model = fit(x[~held], y[~held])

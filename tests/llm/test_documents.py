@@ -222,6 +222,16 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_training_sample_holds_every_format_of_a_large_corpus(spark):
+    # Invented addresses and numbers: two formats, each far more often than the sample is large, and one text copied.
+    texts = [f"at last user{k}@mail.example.com" if k % 2 else f"at last {k}00000000001x" for k in range(1000, 3000)]
+    docs = documents(spark, list(enumerate(texts + texts[:1] * 2000)))
+    sample = personal_data.training_sample(docs, 100).collect()
+    assert len({(r.source, r.start, r.kind) for r in sample}) == len(sample) == 100
+    assert 20 < sum(r.y for r in sample) < 80
+    assert personal_data.fit_selector(docs, 100) is not None
+
+
 def test_benchmark_passages_are_found_and_clean_texts_kept(spark, corpus):
     rng = random.Random(8)
     items = [(k, made_up_text(rng, rng.randint(6, 50))) for k in range(30)] + [(30, "Ein kurzer Satz"), (31, None), (32, "?!")]
