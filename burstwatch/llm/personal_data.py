@@ -3,10 +3,13 @@
 E-mail addresses, IP addresses, card numbers and phone numbers that follow
 the strict patterns are always found.  Wider generators also propose spans
 such as ``name (at) host (dot) org`` or a phone number without its plus sign.
-Boosted trees score these candidates by format and context.  They learn from
-a sample of at most ``TRAINING_CANDIDATES`` candidates, in which the strictly
-valid ones count as personal data, and their threshold is set on a third of
-the sampled texts held back, so that ``PRECISION`` of what it accepts is right.
+Boosted trees score those with a possible format, by format and context.  They
+learn from a sample of at most ``TRAINING_CANDIDATES`` candidates.  In it the
+strictly valid ones count as personal data and the impossible ones as
+something else.  Possible ones that are not strictly valid may be either, so
+they are no examples, and the trees do not see the notation that sets them
+apart, such as the plus sign.  The threshold is set on a third of the sampled
+texts held back, so that ``PRECISION`` of what it accepts is right.
 
 Finding spans is one pass over the texts without a shuffle.  Only the sample
 of numbers that describe candidates reaches the driver, never a text.
@@ -50,6 +53,7 @@ CUES = {
     "card": re.compile(r"card|visa|credit|account", re.IGNORECASE),
     "phone": re.compile(r"phone|tel|call|mobile|fax", re.IGNORECASE),
 }
+DATE = re.compile(r"(?<![0-9])(?:(?:19|20)[0-9]{2}([.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([.-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])")
 CONTEXT = 32
 TRAINING_CANDIDATES = 20_000
 PRECISION = 0.98
@@ -107,29 +111,67 @@ def candidates(text: str) -> list[Span]:
     return sorted(found)
 
 
+def has_cue(text: str, span: Span) -> bool:
+    start, kind, _ = span
+    return bool(CUES[KINDS[kind]].search(text[max(0, start - CONTEXT) : start]))
+
+
+def is_octets(text: str) -> bool:
+    parts = text.split(".")
+    return len(parts) == 4 and all(re.fullmatch("[0-9]{1,3}", p) and int(p) < 256 for p in parts)
+
+
+def possible(text: str, span: Span) -> bool:
+    """Whether a candidate is whole and has a format that its kind allows."""
+    start, kind, end = span
+    if text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum():
+        return False
+    inside = text[start:end]
+    if kind == 0:
+        top = re.split(DOT, inside, flags=re.IGNORECASE)[-1]
+        return len(top) > 1 and top.isalpha()
+    if kind == 1:
+        return is_octets(inside)
+    if kind == 2:
+        return luhn(only_digits(inside))
+    return not DATE.search(inside) and not is_octets(inside)
+
+
+def everyday(text: str, span: Span) -> bool:
+    """Whether prose and tables use the format of a candidate too, and no word like *mail* or *call* stands before it.
+
+    Such are ``look at example.com``, bare runs of digits and rows of numbers.
+    """
+    start, kind, end = span
+    if has_cue(text, span):
+        return False
+    inside = text[start:end].lower()
+    groups = [len(g) for g in re.findall("[0-9]+", inside)]
+    if kind == 0:
+        return "." in inside.partition(" at ")[2]
+    if kind == 2:
+        return min(groups[:-1], default=4) < 4
+    return kind == 3 and not (1 < len(groups) < 7 and groups[-1] >= 4 and len(set(groups)) > 1)
+
+
 def describe(text: str, span: Span) -> list[float]:
-    """Numbers on the format and surroundings of a candidate."""
+    """Numbers on the format and surroundings of a candidate, the same for strict and wider notations."""
     start, kind, end = span
-    inside, digits = text[start:end], only_digits(text[start:end])
+    inside = text[start:end]
+    if kind == 3:  # country and area codes, like the plus sign, depend on the notation
+        inside = re.search(r"(?:[0-9][^0-9]*){7}\Z", inside)[0]
+    digits = only_digits(inside)
     plain = re.sub(AT, "@", re.sub(DOT, ".", inside, flags=re.IGNORECASE), flags=re.IGNORECASE)
-    parts = inside.split(".")
-    valid = (
-        plain.rpartition(".")[2].isalpha(),
-        len(parts) == 4 and all(p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts),
-        luhn(digits) if digits else False,
-        inside.startswith("+"),
-    )[kind]
     around = text[max(0, start - CONTEXT) : start]
     return [
         kind,
-        valid,
+        (plain.rpartition(".")[2].isalpha(), is_octets(inside), luhn(digits), False)[kind],
         len(digits),
         len(plain),
         len(re.findall(r"[\x20().-]+", plain)),
-        inside[:1] == "+",
-        text[start - 1 : start].isalnum(),
+        text[max(0, start - 1) : start].isalnum(),
         text[end : end + 1].isalnum(),
-        bool(CUES[KINDS[kind]].search(around)),
+        has_cue(text, span),
         sum(c.isdigit() for c in around),
     ]
 
@@ -142,13 +184,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             source = xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1
             strict = set(strict_spans(text))
             for span in candidates(text):
-                rows.append((source, *span[:2], [float(v) for v in describe(text, span)], span in strict))
+                if span in strict or not possible(text, span):
+                    rows.append((source, *span[:2], [float(v) for v in describe(text, span)], span in strict))
         columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(EXAMPLE_TYPES)]
         yield pa.RecordBatch.from_arrays(columns, ["source", "start", "kind", "x", "y"])
 
 
 def training_sample(docs: DataFrame, limit: int) -> DataFrame:
-    """``limit`` candidates by a hash of their text and place; copies of a text count once."""
+    """``limit`` examples by a hash of their text and place; copies of a text count once."""
     texts = docs.filter(F.col("text").rlike("[0-9@]")).select(F.col("text").cast("string"))
     place = ["source", "start", "kind"]
     examples = texts.mapInArrow(_examples, "source BIGINT, start BIGINT, kind BIGINT, x ARRAY<DOUBLE>, y BOOLEAN")
@@ -183,6 +226,8 @@ def all_spans(texts: list[str], selector: tuple[BoostedTrees, float] | None) ->
             for k, text in enumerate(texts)
             for span in candidates(text)
             if all(span[2] <= start or end <= span[0] for start, _, end in strict[k])
+            and possible(text, span)
+            and not everyday(text, span)
         ]
         if wide:
             scores = model.probability(np.array([describe(texts[k], span) for k, span in wide], float))

@@ -232,6 +232,32 @@ def test_training_sample_holds_every_format_of_a_large_corpus(spark):
     assert personal_data.fit_selector(docs, 100) is not None
 
 
+def test_common_wider_notations_are_found_and_look_alikes_kept(spark):
+    # Invented addresses and numbers.
+    rng = random.Random(12)
+    forms = [
+        "user{0}@mail.example.com",
+        "+1 (017) 555-{0}",
+        "192.0.2.{1}",
+        "user{0} (at) mail (dot) example",
+        "user{0} at mail dot example",
+        "1 (017) 555-{0}",
+        "(017) 555-{0}",
+        "id {0}00000{0}",
+        "x{0}12345f",
+        "2024-01-02 {1}",
+        "look at example{0}.com",
+        "at 10.{0}",
+        "row 120 130 150",
+    ]
+    texts = [f"{made_up_text(rng, 6)} {forms[k % 13].format(1000 + k, k % 200)} {made_up_text(rng, 3)}" for k in range(1300)]
+    clean = {r.doc_id: r.text for r in personal_data.redacted(documents(spark, list(enumerate(texts)))).collect()}
+    for form, kind in enumerate(["EMAIL", "PHONE", "IP", "EMAIL", "EMAIL", "PHONE", "PHONE"]):
+        assert all(f"[{kind}]" in clean[k] for k in range(form, 1300, 13)), forms[form]
+    for form in (8, 9, 10, 11, 12):
+        assert all(clean[k] == texts[k] for k in range(form, 1300, 13)), forms[form]
+
+
 def test_benchmark_passages_are_found_and_clean_texts_kept(spark, corpus):
     rng = random.Random(8)
     items = [(k, made_up_text(rng, rng.randint(6, 50))) for k in range(30)] + [(30, "Ein kurzer Satz"), (31, None), (32, "?!")]
