@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by fingerprints of item-sized windows.
 
 Every window of a document with as many shingles as some benchmark item gets a
-SimHash fingerprint.  Fingerprints are looked up by eight blocks of eight
+SimHash fingerprint.  A document shorter than an item is one window for it, so
+an item cut short is found too.  Fingerprints are looked up by eight blocks of eight
 bits: two that differ in at most 23 bits differ in at most two bits of some
 block, so each block value lists all items within two bits of it and no item
 within the radius is missed.  Candidates are then compared exactly, by the
@@ -116,22 +117,22 @@ class BenchmarkIndex:
                 continue
             # What the known shingles of a window weigh beyond the least share of its weight.
             excess = np.concatenate([[0.0], np.cumsum(weight * (held - self.min_similarity + 1e-9))])
+            # Start and length of each window, and the size of the items it is compared with.
             windows = [
-                (start, size)
+                (start, min(size, len(shingles)), size)
                 for size in np.unique(self.sizes[self.widths == width]).tolist()
-                if size <= len(shingles)
-                for start in np.flatnonzero(excess[size:] >= excess[:-size]).tolist()
+                for start in np.flatnonzero(excess[min(size, len(shingles)) :] >= excess[: -min(size, len(shingles))]).tolist()
             ]
             if not windows:
                 continue
-            starts, sizes = np.array(windows).T
-            first, last = starts.min(), (starts + sizes).max()
-            prints = self.fingerprints_of(shingles[first:last], starts - first, starts + sizes - first)
-            for (start, size), fingerprint in zip(windows, prints, strict=True):
+            starts, lengths, _ = np.array(windows).T
+            first, last = starts.min(), (starts + lengths).max()
+            prints = self.fingerprints_of(shingles[first:last], starts - first, starts + lengths - first)
+            for (start, length, size), fingerprint in zip(windows, prints, strict=True):
                 for item in self.candidates(fingerprint, width, size):
-                    found = self.similarity(item, shingles[start : start + size])
+                    found = self.similarity(item, shingles[start : start + length])
                     if found >= self.min_similarity - 1e-9 and found > best.get(item, (0.0,))[0]:
-                        best[item] = (found, start, size + width - 1)
+                        best[item] = (found, start, length + width - 1)
         return best
 
 

@@ -274,6 +274,15 @@ def test_benchmark_passages_are_found_and_clean_texts_kept(spark, corpus):
     assert decontamination.find_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_a_text_shorter_than_the_benchmark_item_is_compared(spark):
+    words = made_up_text(random.Random(10), 40).split()
+    benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id BIGINT, text STRING")
+    docs = documents(spark, [(k, " ".join(part)) for k, part in enumerate([words[:39], words[3:], words[:20]])])
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert {(r.doc_id, r.first_word, r.n_words) for r in found} == {(0, 0, 39), (1, 0, 37)}
+    assert [r.doc_id for r in decontamination.without_passages(docs, benchmark).collect()] == [2]
+
+
 def test_disguised_words_are_restored(spark):
     docs = documents(spark, [(k, "the idiot was a stupid loser and the pathetic clown is here") for k in range(50)])
     words = Restorer(letter_costs(docs)).words("An 1d10t, s t u p i d l0ser!! cl0wwwn $$$ 123 pathetic###")
