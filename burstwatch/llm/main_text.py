@@ -8,7 +8,8 @@ them up along the tree: the content root is the deepest element that still
 holds nearly all of the page's weight.  Paths below it are kept whole when
 enough of their text is not link text, so short paragraphs and headings of an
 article stay.  Menus, notices, adverts, forms and comments, known by element
-or by class and id, weigh nothing.
+or by class and id, weigh nothing.  A class or id does not count on an element
+that holds the article itself, such as a wrapper named ``has-sidebar``.
 
 One page is one row of work: the job is a single pass without a shuffle.
 
@@ -50,39 +51,45 @@ HEADER_LABELS = {"header", "masthead", "topbar"}
 PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 OPEN_TAG_AT_END = re.compile(r"<[a-zA-Z/!][^<>]*\Z")
 ROOT_SHARE = 0.9
+# So many times the text outside labelled elements must a single path within one weigh to be the article.
+ARTICLE_RATIO, ARTICLE_CHARS = 4, 250
 MAX_LINK_SHARE = 0.5
 
 
+Block = tuple[tuple[str, ...], str, int]  # path, text, link characters
+
+
 class BlockReader(HTMLParser):
-    """Collects ``(path, text, link characters)`` of each block outside boilerplate."""
+    """Collects each block outside boilerplate elements, with the numbers of the labelled elements around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
-        self._open: list[tuple[str, str, bool]] = []  # tag, name in the path, boilerplate
+        self.blocks: list[tuple[Block, tuple[int, ...]]] = []
+        self._open: list[tuple[str, str, bool, int]] = []  # tag, name in the path, boilerplate, number if labelled
         self._text: list[str] = []
         self._links = 0
-        self._elements = 0
+        self._elements = self._labelled = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            path = tuple(name for tag, name, _ in self._open if tag not in INLINE)
-            self.blocks.append((path, text, self._links))
+            path = tuple(name for tag, name, _, _ in self._open if tag not in INLINE)
+            self.blocks.append(((path, text, self._links), tuple(label for *_, label in self._open if label)))
         self._text, self._links = [], 0
 
-    def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if self._open and self._open[-1][2] or tag in BOILERPLATE:
-            return True
-        if tag in CONTENT or tag in ("html", "body"):
-            names = {"comment", "comments"}
-        else:
-            names = LABELS
-        in_article = any(t in CONTENT for t, _, _ in self._open)
-        if tag == "header" and not in_article:
-            return True
+    def _in_article(self) -> bool:
+        return any(tag in CONTENT for tag, *_ in self._open)
+
+    def _is_boilerplate(self, tag: str) -> bool:
+        return bool(self._open and self._open[-1][2]) or tag in BOILERPLATE or (tag == "header" and not self._in_article())
+
+    def _is_labelled(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body"):
+            return False
         labels = {w for key, value in attrs if key in ("class", "id", "role") for w in re.findall("[a-z]+", (value or "").lower())}
-        return bool(labels & names) or (not in_article and tag not in CONTENT and bool(labels & HEADER_LABELS))
+        if tag in CONTENT:
+            return bool(labels & {"comment", "comments"})
+        return bool(labels & LABELS) or (bool(labels & HEADER_LABELS) and not self._in_article())
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -93,28 +100,31 @@ class BlockReader(HTMLParser):
             return
         if tag not in INLINE:
             self._end_block()
-            open_tags = [t for t, _, _ in self._open]
+            open_tags = [t for t, *_ in self._open]
             if "p" in open_tags:  # a block ends the paragraph before it
                 self._close("p")
             if tag == "li" and "li" in open_tags and not {"ul", "ol"} & set(open_tags[len(open_tags) - open_tags[::-1].index("li") :]):
                 self._close("li")
-        boilerplate = self._is_boilerplate(tag, attrs)
-        if boilerplate and not (self._open and self._open[-1][2]):
+        boilerplate = self._is_boilerplate(tag)
+        labelled = not boilerplate and self._is_labelled(tag, attrs)
+        if labelled or (boilerplate and not (self._open and self._open[-1][2])):
             self._end_block()
+        self._labelled += labelled
         name = tag
         if tag not in INLINE and tag != "p" and tag != "li" and tag not in HEADINGS:
             self._elements += 1
             name = f"{tag}#{self._elements}"
-        self._open.append((tag, name, boilerplate))
+        self._open.append((tag, name, boilerplate, self._labelled if labelled else 0))
 
     def _close(self, tag: str) -> None:
         while self._open and self._open.pop()[0] != tag:
             pass
 
     def handle_endtag(self, tag: str) -> None:
-        if all(t != tag for t, _, _ in self._open):
+        at = next((k for k in reversed(range(len(self._open))) if self._open[k][0] == tag), None)
+        if at is None:
             return
-        if tag not in INLINE:
+        if tag not in INLINE or any(label for *_, label in self._open[at:]):
             self._end_block()
         self._close(tag)
 
@@ -122,16 +132,36 @@ class BlockReader(HTMLParser):
         if self._open and self._open[-1][2]:
             return
         self._text.append(data)
-        if any(tag == "a" for tag, _, _ in self._open):
+        if any(tag == "a" for tag, *_ in self._open):
             self._links += len(data.strip())
 
-    def finish(self) -> list[tuple[tuple[str, ...], str, int]]:
+    def finish(self) -> list[Block]:
         self.close()
         self._end_block()
-        return self.blocks
+        return outside_labels(self.blocks)
+
+
+def outside_labels(blocks: list[tuple[Block, tuple[int, ...]]]) -> list[Block]:
+    """Blocks outside labelled elements, where those around the article do not count as labelled."""
+    opened: set[int] = set()
+    left = [block for block, labels in blocks if not labels]
+    if len(left) == len(blocks):
+        return left
+    weight, _ = path_weights([block for block, _ in blocks])
+    best = max(weight, key=weight.__getitem__)
+    around = next(labels for (path, _, _), labels in blocks if path == best)
+    size = sum(len(text) for (path, text, _), _ in blocks if path == best)
+    if size < ARTICLE_CHARS and not any(name.split("#")[0] in CONTENT for name in best):
+        return left
+    for label in around:
+        if weight[best] < ARTICLE_RATIO * sum(path_weights(left)[0].values()):
+            break
+        opened.add(label)
+        left = [block for block, labels in blocks if opened.issuperset(labels)]
+    return left
 
 
-def path_weights(blocks: list[tuple[tuple[str, ...], str, int]]) -> tuple[dict, dict]:
+def path_weights(blocks: list[Block]) -> tuple[dict, dict]:
     """Weight and link share of every tag path."""
     sums: dict[tuple[str, ...], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
     for path, text, links in blocks:

@@ -100,6 +100,19 @@ def test_main_text_of_odd_pages(html, text):
     assert main_text.extract(html) == text
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="layout has-sidebar"><article>{}</article>{}</div>', '<body class="comments-open">{}{}</body>']
+    + ['<article class="post no-comments">{}</article>{}', '<div class="layout has-sidebar"><div>{}</div>{}</div><div>Imprint.</div>'],
+)
+def test_a_label_on_a_wrapper_keeps_the_article(wrapper):
+    article = "A long sentence, as articles have. " * 10
+    beside = '<div class="sidebar">Other texts, and more.</div><div class="comments"><p>Nice, really.</p></div>'
+    got = main_text.extract(wrapper.format(f"<p>{article}</p><p>Short.</p>", beside)).split("\n")
+    assert got[:2] == [article.strip(), "Short."]
+    assert not {"Other texts, and more.", "Nice, really."} & set(got)
+
+
 def test_main_texts_keep_every_row(spark):
     pages = [page(1, FULL_PAGE), page(1, FULL_PAGE), page(2, None), page(None, "<p>é</p>", None)]
     got = main_text.main_texts(spark.createDataFrame(pages, PAGE_SCHEMA))
