@@ -7,7 +7,9 @@ weight of a path.  Weights are smoothed over neighbouring paths by adding
 them up along the tree: the content root is the deepest element that still
 holds nearly all of the page's weight.  Paths below it are kept whole when
 enough of their text is not link text, so short paragraphs and headings of an
-article stay.  Menus, notices, adverts, forms and comments, known by element
+article stay.  Without an article element, sentences beside the content root
+stay too, such as a lead paragraph in an element of its own, with the headings,
+paragraphs and lists next to them.  Menus, notices, adverts, forms and comments, known by element
 or by class and id, weigh nothing.  A class or id does not count on an element
 that holds the article itself, such as a wrapper named ``has-sidebar``.
 
@@ -40,6 +42,8 @@ INLINE = set(
 )
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CONTENT = {"article", "main"}
+# Elements that are part of a text, however much of it they hold.
+PARTS = set("blockquote ul ol dl pre figure details".split())
 # Words in a class or id that mark an element as something else than the article.
 LABELS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
@@ -177,7 +181,7 @@ def path_weights(blocks: list[Block]) -> tuple[dict, dict]:
 
 
 def content_root(weight: dict[tuple[str, ...], float]) -> tuple[str, ...]:
-    """Deepest element that holds ``ROOT_SHARE`` of all weight; an article is not entered."""
+    """Deepest element that holds ``ROOT_SHARE`` of all weight; an article is not entered, nor is a part of a text."""
     below: dict[tuple[str, ...], float] = defaultdict(float)
     for path, value in weight.items():
         for depth in range(len(path) + 1):
@@ -185,6 +189,7 @@ def content_root(weight: dict[tuple[str, ...], float]) -> tuple[str, ...]:
     root: tuple[str, ...] = ()
     while not (root and root[-1].split("#")[0] in CONTENT):
         inner = [p for p in below if len(p) == len(root) + 1 and p[: len(root)] == root and "#" in p[-1]]
+        inner = [p for p in inner if p[-1].split("#")[0] not in PARTS]
         best = max(inner, key=below.__getitem__, default=None)
         if best is None or below[best] < ROOT_SHARE * below[()]:
             break
@@ -192,6 +197,19 @@ def content_root(weight: dict[tuple[str, ...], float]) -> tuple[str, ...]:
     return root
 
 
+def beside_root(blocks: list[Block], root: tuple[str, ...]) -> set[tuple[str, ...]]:
+    """Paths outside ``root`` that belong to the text: those of sentences, and of all paragraphs, headings and lists next to them or to the root."""
+    if root and root[-1].split("#")[0] in CONTENT:
+        return set()
+    marks: dict[tuple[str, ...], list[int]] = defaultdict(list)
+    for path, text, _ in blocks:
+        marks[path].append(len(PUNCTUATION.findall(text)))
+    prose = {path for path, found in marks.items() if sum(found) >= len(found)}
+    holders = {path[:-1] for path in prose if path[-1:] == ("p",)} | {root[:depth] for depth in range(len(root))}
+    beside = {path for path in marks if path[:-1] in holders and path[-1:] and path[-1] in HEADINGS | {"p"}}
+    return prose | beside | {path for path in marks if path[-1:] == ("li",) and path[:-2] in holders}
+
+
 def extract(html: str) -> str:
     """Main text of one page, one line per block."""
     reader = BlockReader()
@@ -201,10 +219,11 @@ def extract(html: str) -> str:
         return ""
     weight, share = path_weights(blocks)
     root = content_root(weight)
+    beside = beside_root(blocks, root)
     return "\n".join(
         text
         for path, text, _ in blocks
-        if (path[: len(root)] == root or path[-1:] == ("h1",)) and share[path] <= MAX_LINK_SHARE
+        if (path[: len(root)] == root or path[-1:] == ("h1",) or path in beside) and share[path] <= MAX_LINK_SHARE
     )
 
 

@@ -113,6 +113,23 @@ def test_a_label_on_a_wrapper_keeps_the_article(wrapper):
     assert not {"Other texts, and more.", "Nice, really."} & set(got)
 
 
+@pytest.mark.parametrize(
+    "page_body",
+    [
+        "<div><div><p>A lead, in short.</p></div><div><h2>Part</h2><p>{}</p></div></div>",
+        "<div><p>A lead, in short.</p><h2>Part</h2><blockquote><p>{}</p></blockquote></div>",
+        "<div><p>A lead, in short.</p><h2>Part</h2><table><tr><td>{}</td></tr></table></div>",
+        "<div>A lead, in short.</div><h2>Part</h2><div><div>{}</div></div>",
+        "<div>A lead, in short.</div><ul><li>Part</ul><div><div>{}</div></div>",
+        "A lead, in short.<p>Part</p><table><tr><td>{}</td></tr></table>",
+    ],
+)
+def test_text_beside_the_longest_element_stays(page_body):
+    body = ("A long sentence, as articles have. " * 100).strip()
+    links = '<div><a href="/a">One, two.</a> <a href="/b">Three.</a></div>'
+    assert main_text.extract(f"<body>{links}{page_body.format(body)}</body>") == f"A lead, in short.\nPart\n{body}"
+
+
 def test_main_texts_keep_every_row(spark):
     pages = [page(1, FULL_PAGE), page(1, FULL_PAGE), page(2, None), page(None, "<p>é</p>", None)]
     got = main_text.main_texts(spark.createDataFrame(pages, PAGE_SCHEMA))
