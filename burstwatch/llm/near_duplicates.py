@@ -20,7 +20,8 @@ it has been compared.
 
 Defined cases: texts without words, null texts and null ids have no links.  A
 ``doc_id`` names one document; rows that repeat it share its links.  Further
-columns are ignored.
+columns are ignored.  ``without_near_duplicates`` keeps them, and tells rows
+apart whatever their ``doc_id``.
 """
 
 from __future__ import annotations
@@ -220,9 +221,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest ``doc_id``."""
-    dropped = near_duplicate_groups(docs).filter(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group, that with the smallest ``doc_id``.
+
+    Rows are grouped by number, so those without a ``doc_id`` or with a
+    repeated one are compared like all others.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).getField("row").alias("row")
+    kept = members.groupBy("component_id").agg(first).select("row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -114,6 +114,15 @@ def test_near_duplicate_groups_match_comparing_all_pairs(spark, corpus, size):
     assert kept.columns == docs.columns
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(11)
+    one, two, three, four = (made_up_text(rng, 60) for _ in range(4))
+    rows = [(None, one), (None, one), (5, two), (5, two), (5, three), (4, f"{two} more"), (None, three), (None, four), (None, None), (6, "")]
+    kept = near_duplicates.without_near_duplicates(documents(spark, rows)).collect()
+    want = [(None, one), (4, f"{two} more"), (5, three), (None, four), (None, None), (6, "")]
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(want)
+
+
 def test_buckets_dealt_out_in_squares_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 3)
     rng = random.Random(2)
