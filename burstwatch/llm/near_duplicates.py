@@ -14,9 +14,9 @@ a million.  Candidates are linked only when their full sets pass.
 Scaling: equal sets count as one document from the start.  Of the documents
 that share a band, each is first compared with one centre.  Then the buckets
 that still hold several components are compared within: the buckets are
-dealt out in squares of at most ``BLOCK`` by ``BLOCK`` documents, and only
-likely links leave a task.  No bucket is capped and no pair is listed before
-it has been compared.
+dealt out in squares of about ``BLOCK`` by ``BLOCK`` documents, and only links
+that join two components leave a task, however many pairs are similar.  No
+bucket is capped.  Sets count as equal if their 128-bit hashes are.
 
 Defined cases: texts without words, null texts and null ids have no links.  A
 ``doc_id`` names one document; rows that repeat it share its links.  Further
@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.llm.components import connected_components
+from burstwatch.llm.runs import batch_of, runs, squares
 from burstwatch.llm.shingles import mixed, shingle_set
 from burstwatch.llm.tables import read
 from burstwatch.session import saved
@@ -47,7 +48,7 @@ EMPTY = np.uint64(2**64 - 1)
 ROUND_SHIFT, VALUE_SHIFT = np.uint64(54), np.uint64(10)
 SEEDS = mixed(np.arange(1, 2 * PLACES + 1, dtype=np.uint64))
 
-SKETCH_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, set_hash BIGINT, bands ARRAY<BIGINT>"
+SKETCH_SCHEMA = "doc_id BIGINT, n_shingles BIGINT, set_hash BINARY, bands ARRAY<BIGINT>"
 
 
 def sketch(items: np.ndarray) -> np.ndarray:
@@ -83,10 +84,9 @@ def sketches(docs: DataFrame, shingle_words: int) -> DataFrame:
             for text in batch.column(1):
                 items = shingle_set(text.as_py() or b"", shingle_words)
                 sizes.append(len(items))
-                hashes.append(xxhash.xxh3_64_intdigest(items.tobytes()))
+                hashes.append(xxhash.xxh3_128_digest(items.tobytes()))
                 bands.append(band_keys(sketch(items)).view(np.int64) if len(items) else None)
-            signed = pa.array(np.array(hashes, np.uint64).view(np.int64))
-            columns = [batch.column(0), pa.array(sizes, pa.int64()), signed, pa.array(bands, pa.list_(pa.int64()))]
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(hashes, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_hash", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary"))
@@ -112,68 +112,47 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_pe
     return pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a BIGINT, b BIGINT")
 
 
-def bucket_links(members: list[tuple], min_percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs of one square of a bucket that are in different components and about similar enough.
+def joining_links(members: list[tuple], min_percent: int) -> Iterator[tuple[int, int]]:
+    """Links between similar sets that join components, at most one less than there are components.
 
-    A member is ``(head, component, set)`` with the set as 32-bit hashes.
-    Hashes of this length may coincide, so one percent less is asked for.
+    A member is ``(head, component, set)`` with the set as 64-bit hashes.
     """
     heads, components = (np.array([m[k] for m in members]) for k in (0, 1))
-    sets = [np.frombuffer(m[2], np.uint32) for m in members]
+    sets = [np.frombuffer(m[2], np.uint64) for m in members]
     sizes = np.array([len(s) for s in sets])
     begins = np.cumsum(sizes) - sizes
     names, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     found, times = np.unique(components, return_counts=True)
-    largest = found[times.argmax()]
     held = np.zeros(len(names), np.int32)
-    for k in np.flatnonzero(components != largest).tolist():
+    for k in np.flatnonzero(components != found[times.argmax()]).tolist():
+        if (components == components[k]).all():
+            return
         own = numbers[begins[k] : begins[k] + sizes[k]]
         held[own] = 1
         common = np.add.reduceat(held[numbers], begins)
         held[own] = 0
-        close = 100 * common >= (min_percent - 1) * (sizes[k] + sizes - common)
-        for other in np.flatnonzero(close & (components != components[k])).tolist():
-            yield min(heads[k], heads[other]), max(heads[k], heads[other])
+        close = 100 * common >= min_percent * (sizes[k] + sizes - common)
+        for other in np.flatnonzero(close).tolist():
+            if components[other] != components[k]:
+                components[components == components[other]] = components[k]
+                yield heads[k], heads[other]
 
 
-def likely_links(rows: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """Candidate pairs between the components in each band of ``rows``."""
+def links_between(rows: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """Links that join the components in each band of ``rows``, confirmed on full sets."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.unique(shingle_set(t.as_py(), shingle_words).astype(np.uint32)).tobytes() for t in batch.column(1)]
+            sets = [shingle_set(text.as_py(), shingle_words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["head", "items"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        square, members = None, []
-        for batch in batches:
-            links: set[tuple[int, int]] = set()
-            for band, low, high, *member in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (band, low, high) != square:
-                    links.update(bucket_links(members, min_percent) if len(members) > 1 else ())
-                    square, members = (band, low, high), []
-                members.append(member)
-            yield pairs_batch(links)
-        yield pairs_batch(set(bucket_links(members, min_percent) if len(members) > 1 else ()))
-
-    def pairs_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in links], pa.int64()) for k in (0, 1)], ["a", "b"])
+        for _, members in runs(batches, 3):
+            yield batch_of(joining_links(list(members), min_percent), {"a": pa.int64(), "b": pa.int64()})
 
     sets = texts.mapInArrow(hashed, "head BIGINT, items BINARY")
-    blocks = F.ceil(F.col("members") / BLOCK)
-    dealt = (
-        rows.withColumn("side", F.pmod(F.xxhash64("head"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
-        .select("band", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "head", "component")
-    )
-    return (
-        dealt.join(sets, "head")
-        .repartition("band", "low", "high")
-        .sortWithinPartitions("band", "low", "high")
-        .select("band", "low", "high", "head", "component", "items")
-        .mapInArrow(compare, "a BIGINT, b BIGINT")
-        .distinct()
-    )
+    dealt = squares(rows.join(sets, "head").select("band", "members", "head", "component", "items"), "band", "head", BLOCK)
+    return dealt.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -197,17 +176,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     )
     texts = saved(compared.filter("text IS NOT NULL"), "texts")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        return saved(similar_pairs(pairs, texts, shingle_words, min_percent), "links")
-
-    links = linked(shared.filter("head > centre").groupBy("head").agg(F.mode("centre").alias("a")).toDF("b", "a"))
+    to_centre = shared.filter("head > centre").groupBy("head").agg(F.mode("centre").alias("a")).toDF("b", "a")
+    links = saved(similar_pairs(to_centre, texts, shingle_words, min_percent), "links")
     components = connected_components(links).withColumnRenamed("id", "head")
     rows = shared.join(components, "head", "left").select("band", "head", F.coalesce("component", "head").alias("component"))
     open_bands = rows.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members")
     )
     rows = rows.join(open_bands.filter("least < most").select("band", "members"), "band")
-    links = links.unionByName(linked(likely_links(rows, texts, shingle_words, min_percent)))
+    links = links.unionByName(saved(links_between(rows, texts, shingle_words, min_percent), "links"))
 
     components = connected_components(links).withColumnRenamed("id", "head")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "head", "doc_id")).alias("component_id")

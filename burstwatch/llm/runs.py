@@ -36,11 +36,12 @@ def spark_schema(columns: dict[str, pa.DataType]) -> StructType:
 def squares(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """``rows`` dealt out so that every two members of a key meet, about ``size`` by ``size`` at a time.
 
-    ``rows`` has the number of ``members`` of each key.  The members are split
+    ``rows`` has the number of ``members`` of each key, or null for a key with
+    at most ``size`` of them.  The members are split
     by hash into sides, and each pair of sides is one square (``key``,
     ``low``, ``high``).  The result is partitioned and sorted by square.
     """
-    sides = F.ceil(F.col("members") / size)
+    sides = F.coalesce(F.ceil(F.col("members") / size), F.lit(1).cast("bigint"))
     square = key, "low", "high"
     return (
         rows.withColumn("side", F.pmod(F.xxhash64(member), sides))

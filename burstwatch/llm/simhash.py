@@ -13,8 +13,7 @@ linked, and every such link is found:
   goes to the anchors of its pair of parts and of all words one bit away,
   29 in all on average, and meets there every fingerprint it is linked with.
 
-Scaling: equal fingerprints count as one from the start.  Anchors with one
-fingerprint are left out before anything is compared.  Crowded ones are
+Scaling: equal fingerprints count as one from the start.  Crowded anchors are
 dealt out in squares of ``BLOCK`` by ``BLOCK`` fingerprints, and a square
 returns one link less than it joins fingerprints, not each similar pair.
 
@@ -28,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import chain, combinations
 from operator import xor
 
 import numpy as np
@@ -38,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.llm.components import connected_components
-from burstwatch.llm.runs import runs, squares
+from burstwatch.llm.runs import squares
 from burstwatch.llm.tables import read
 from burstwatch.session import saved
 
@@ -139,6 +138,21 @@ def joining_links(prints: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]
         rest = rest[~close]
 
 
+def shared_squares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Heads and fingerprints of each square (the first three columns) that holds more than one."""
+    held = np.empty((5, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.hstack([held, np.array([column.to_numpy() for column in batch.columns])])
+        ends = np.flatnonzero((held[:3, 1:] != held[:3, :-1]).any(axis=0)) + 1
+        if batch is None:
+            ends = np.append(ends, held.shape[1])
+        begins = np.concatenate([[0], ends[:-1]])
+        for k in np.flatnonzero(ends - begins > 1).tolist():
+            yield held[3, begins[k] : ends[k]], held[4, begins[k] : ends[k]]
+        held = held[:, ends[-1] if len(ends) else 0 :]
+
+
 def similar_prints(prints: DataFrame, max_bits: int) -> DataFrame:
     """Links (``a``, ``b``) that join all ``head``s whose ``fingerprint``s differ in ``max_bits`` at most."""
 
@@ -149,15 +163,14 @@ def similar_prints(prints: DataFrame, max_bits: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(placed, ["anchor", "head", "fingerprint"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, members in runs(batches, 3):
-            heads, held = np.array(list(members), np.int64).T
+        for heads, held in shared_squares(batches):
             links = [(heads[a], heads[b]) for a, b in joining_links(held.view(np.uint64), max_bits)]
             if links:
                 yield pa.RecordBatch.from_arrays([pa.array(side) for side in np.array(links, np.int64).T], ["a", "b"])
 
     placed = prints.select("head", "fingerprint").mapInArrow(place, "anchor BIGINT, head BIGINT, fingerprint BIGINT")
-    crowded = placed.groupBy("anchor").agg(F.count("*").alias("members")).filter("members > 1")
-    dealt = squares(placed.join(crowded, "anchor"), "anchor", "head", BLOCK)
+    crowded = placed.groupBy("anchor").agg(F.count("*").alias("members")).filter(F.col("members") > BLOCK)
+    dealt = squares(placed.join(crowded, "anchor", "left"), "anchor", "head", BLOCK)
     return dealt.mapInArrow(compare, "a BIGINT, b BIGINT")
 
 
