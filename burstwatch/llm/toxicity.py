@@ -8,7 +8,7 @@ character language model of ``deobfuscation``, which is counted over all
 documents.
 
 The lexicon is learned from at most ``LABELLED_ROWS`` labelled rows, chosen by
-a hash of their ids.  Of near copies, told by their least word hash, one
+a hash of their ids.  Of near copies, told by their least shingle hashes, one
 counts, so that a text copied many times does not vouch for its rare words.
 Counting and scoring are one pass each over the documents without a shuffle
 of texts.  The broadcast sample of labels is bounded by ``LABELLED_ROWS``.
@@ -31,10 +31,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from burstwatch.llm.deobfuscation import Restorer, letter_costs
+from burstwatch.llm.shingles import shingle_set
 from burstwatch.llm.tables import read
 from burstwatch.session import saved
 
 LABELLED_ROWS = 20_000
+COPY_WORDS, COPY_HASHES = 3, 3
 BEGINNINGS = (4, 5, 6)
 MIN_SHARE, DOUBT = 0.9, 2
 LUCK = 1e-3
@@ -51,6 +53,20 @@ def terms(word: str) -> set[str]:
     return {word, *(f"{word[:n]}*" for n in BEGINNINGS if len(word) >= n)}
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One of the ``labelled`` texts with the same label and the same least shingle hashes.
+
+    Near copies mostly share these hashes, and other texts never do.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [shingle_set(text.encode("utf-8", "replace"), COPY_WORDS)[:COPY_HASHES].tobytes() for text in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(marks, pa.binary())], ["text", "toxic", "mark"])
+
+    return labelled.select("text", "toxic").mapInArrow(mark, "text STRING, toxic INT, mark BINARY").dropDuplicates(["mark", "toxic"])
+
+
 def _term_counts(sample: DataFrame, costs: np.ndarray, only: frozenset[str] | None) -> DataFrame:
     """Number of documents in ``sample`` that hold each term, or each of ``only``."""
 
@@ -70,9 +86,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, costs: np.ndarray) -> tupl
     """Share of toxic documents by term, and the share of toxic documents that hold none."""
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
     known = known.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_ROWS)
-    least_word = F.array_min(F.transform(F.split(F.lower("text"), r"\s+"), lambda w: F.xxhash64(w)))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("text <> ''")
-    sample = saved(texts.join(F.broadcast(known), "doc_id").withColumn("family", least_word).dropDuplicates(["family", "toxic"]), "labelled")
+    sample = saved(_without_copies(texts.join(F.broadcast(known), "doc_id")), "labelled")
 
     toxic, clean = sample.filter("toxic = 1"), sample.filter("toxic = 0")
     total, n_toxic = sample.count(), toxic.count()
