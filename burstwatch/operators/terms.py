@@ -2,9 +2,9 @@
 
 A text mentions a term when it holds the term, ignoring case, with no
 Unicode letter, digit or underscore directly before or after it.  Such a
-match covers whole runs of word characters, so each term is looked up by its
-first word run among the distinct word runs of the text, and only terms that
-are not one run are confirmed by a regular expression.
+match covers whole runs of word characters, so texts and terms are joined on
+the term's first word run, and only terms that are not one run are confirmed
+by a regular expression.
 """
 
 from __future__ import annotations
@@ -45,31 +45,24 @@ def active_keywords(tracked: DataFrame) -> DataFrame:
 def mentions(rows: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:
     """One row per input row and distinct term its text mentions, with ``term``.
 
-    Rows mentioning nothing are dropped.
-    """
-    return with_terms(rows, terms, text_col).withColumn("term", F.explode("terms")).drop("terms")
-
-
-def with_terms(rows: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:
-    """Rows that mention at least one term, with ``terms`` sorted by code point.
-
-    The distinct word runs of a text are looked up in one map from first run
-    to terms, so rows are neither copied nor shuffled.  The map is a scalar
-    subquery over the subscription's term table.  Terms without a word run are
+    Rows mentioning nothing are dropped.  The distinct word runs of a text are
+    joined to the terms that begin with them, so the cost of a text does not
+    grow with the number of terms.  Spark sends the terms to all tasks when
+    they are few, and else shuffles both sides.  Terms without a word run are
     kept under the empty run and tried on every text.
     """
-    text = F.lower(F.col(text_col))
-    grouped = terms.groupBy("first_run").agg(F.collect_set("term").alias("terms"))
-    by_run = grouped.agg(F.map_from_entries(F.collect_list(F.struct("first_run", "terms")))).scalar()
-    runs = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(text, F.lit(WORD_RUN), 0)))
-    listed = F.transform(runs, lambda run: F.element_at(F.col("_by_run"), run))
-    candidates = F.flatten(F.filter(listed, lambda found: found.isNotNull()))
+    runs = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(WORD_RUN), 0)))
+    found = rows.withColumn("first_run", F.explode(runs)).join(terms, "first_run")
+    quoted = F.concat(F.lit("\\Q"), F.replace(F.col("term"), F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
+    pattern = F.concat(F.lit("(?iu)" + NOT_WORD_BEFORE), quoted, F.lit(NOT_WORD_AFTER))
+    # A term that is one run was looked up as a whole.
+    one_run = F.col("term") == F.col("first_run")
+    return found.filter(one_run | F.regexp_like(F.col(text_col), pattern)).drop("first_run")
 
-    def mentioned(term):
-        quoted = F.concat(F.lit("\\Q"), F.replace(term, F.lit("\\E"), F.lit("\\E\\\\E\\Q")), F.lit("\\E"))
-        pattern = F.concat(F.lit("(?iu)" + NOT_WORD_BEFORE), quoted, F.lit(NOT_WORD_AFTER))
-        # A term that is one run was looked up as a whole.
-        return F.regexp_like(term, F.lit(f"^{WORD_RUN}$")) | F.regexp_like(F.col(text_col), pattern)
 
-    found = rows.withColumn("_by_run", by_run).withColumn("terms", F.array_sort(F.filter(candidates, mentioned)))
-    return found.drop("_by_run").filter(F.size("terms") > 0)
+def with_terms(rows: DataFrame, terms: DataFrame, text_col: str = "content") -> DataFrame:
+    """Rows that mention at least one term, with ``terms`` sorted by code point."""
+    numbered = rows.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_whole"), text_col)
+    found = mentions(numbered, terms, text_col).groupBy("_row")
+    listed = found.agg(F.first("_whole").alias("_whole"), F.array_sort(F.collect_list("term")).alias("terms"))
+    return listed.select("_whole.*", "terms")
