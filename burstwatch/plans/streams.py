@@ -10,6 +10,8 @@ final result, which equals the batch query over the same rows.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from burstwatch.sources.tables import read_tracked_terms, stream_feed_lines, str
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.event_time import EventTimeCounts
 from burstwatch.streaming.ingest import IngestStream
+from burstwatch.streaming.monitor import FeedMonitor
 from burstwatch.streaming.trends import TrendStream
 
 SCORED = ["tick_start", "sta_count", "lta_count", "score"]
@@ -40,19 +43,37 @@ def run_detector_stream(
 ) -> StreamingQuery:
     """Start the detector with all its outputs; returns the running query.
 
-    Scores, counts and detections are archived as ticks close, each tick's
+    A tick closes when its minute is over, though no record comes.  Scores,
+    counts and detections are archived as ticks close, each tick's
     score and each detection's line count are printed, and detected lines are
     registered for SQL.  Restarting with the same ``checkpoint`` and
     ``archive_root`` resumes after the last committed batch.
     """
     stream = DetectorStream(
         spark, StreamPaths.under(archive_root, checkpoint), cfg,
-        archives=True, echo=True, inspect_lines=True, running_total=True,
+        archives=True, echo=True, inspect_lines=True, running_total=True, clock=time.time,
     )
     source = stream_shard_records(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
     return stream.start(source, interval=interval)
 
 
+def run_feed_monitor(spark: SparkSession, source_dir: str, base: str, interval: str = "10 seconds") -> list[StreamingQuery]:
+    """Start the live monitor over feed lines as they land; the same ``base`` resumes it."""
+    return FeedMonitor(spark, base, clock=time.time).start(stream_feed_lines(spark, source_dir), interval)
+
+
+def monitor_feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Burst minutes that the monitor finds in the landed feed, from raw lines over published records."""
+    monitor = FeedMonitor(spark, scratch_path(spark, "monitor"))
+    monitor.run_available(stream_feed_lines(spark, root))
+    return monitor.alerts()
+
+
+def stream_scored_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message line as the stream sends it on, with its minute's score."""
+    return _detector(spark, root, "scored-stream", forward=True).forwarded_lines()
+
+
 def _detector(spark: SparkSession, root: str, name: str, **options) -> DetectorStream:
     stream = DetectorStream(spark, StreamPaths.under(scratch_path(spark, name)), **options)
     stream.run_available(stream_shard_records(spark, root))

@@ -26,6 +26,12 @@ def existing(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
     return [(status.getPath().toString(), status.isDirectory()) for status in found or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder on any store Spark can write, so that a stream can wait for its first file."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``name.parquet`` or ``name``, a file or a folder."""
     plain = f"{root}/{name}"

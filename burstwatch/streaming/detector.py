@@ -15,6 +15,9 @@ Every micro-batch
 The store is laid out by day.  A batch reads only the days whose ticks it
 closes or reopens, so its work does not grow with the age of the stream.
 
+With a ``clock`` a tick also closes when its time is over, though no record
+comes: a heartbeat joins the source, so that every trigger runs a batch.
+
 A row that arrives after its tick closed still counts: its batch reopens the
 closed ticks whose long window holds it and closes them again with the new
 totals.  :meth:`DetectorStream.finish` closes the remaining ticks once the
@@ -44,6 +47,7 @@ from burstwatch.sources.tables import existing
 from burstwatch.streaming import increments
 
 LINE_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP"
+FORWARDED_SCHEMA = f"{LINE_SCHEMA}, score DOUBLE"
 CLOSED_COLUMNS = ["sta_count", "lta_count", "score", "detected"]
 
 
@@ -56,6 +60,7 @@ class StreamPaths:
     lines: str
     progress: str
     closed: str
+    forwarded: str
     scored_archive: str
     counts_archive: str
     detections_archive: str
@@ -68,6 +73,7 @@ class StreamPaths:
             f"{base}/state/lines",
             f"{base}/state/progress",
             f"{base}/state/closed",
+            f"{base}/forwarded",
             f"{base}/archive/scored",
             f"{base}/archive/counts",
             f"{base}/archive/detections",
@@ -84,7 +90,10 @@ class DetectorStream:
     counts and detection archives as ticks close; ``echo`` prints each closing tick's
     score and each detection's line count; ``inspect_lines`` registers the
     lines of each closing detected tick for SQL and reports their count;
-    ``running_total`` prints the number of detections after every close.
+    ``running_total`` prints the number of detections after every close;
+    ``forward`` sends every line on with its tick's score as the tick closes.
+    ``clock`` tells the time in seconds since the epoch to a stream that
+    follows a live source.
     """
 
     def __init__(
@@ -99,20 +108,24 @@ class DetectorStream:
         echo: bool = False,
         inspect_lines: bool = False,
         running_total: bool = False,
+        forward: bool = False,
+        clock: Callable[[], float] | None = None,
         close_after_seconds: int = 60,
     ) -> None:
-        if messages and (keep_lines or archives or inspect_lines):
+        if messages and (keep_lines or archives or inspect_lines or forward):
             raise ValueError("only detectors of record lines keep lines or archives")
         self.spark = spark
         self.paths = paths
         self.cfg = cfg
         self.keys = tuple(keys)
         self.messages = messages
-        self.keep_lines = keep_lines or archives or inspect_lines
+        self.keep_lines = keep_lines or archives or inspect_lines or forward
         self.archives = archives
         self.echo = echo
         self.inspect_lines = inspect_lines
         self.running_total = running_total
+        self.forward = forward
+        self.clock = clock
         self.close_after = close_after_seconds
         key_schema = "".join(f"{k} STRING, " for k in self.keys)
         self.count_schema = f"{key_schema}tick_start TIMESTAMP, n BIGINT"
@@ -120,6 +133,8 @@ class DetectorStream:
             f"{key_schema}tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT, score DOUBLE, detected BOOLEAN"
         )
         increments.ensure_table(spark, paths.closed, self.closed_schema)
+        if forward:
+            increments.ensure_table(spark, paths.forwarded, FORWARDED_SCHEMA)
         if archives:
             empty = spark.createDataFrame([], "tick_start TIMESTAMP, value STRING")
             for path in (paths.scored_archive, paths.counts_archive, paths.detections_archive):
@@ -144,6 +159,7 @@ class DetectorStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to repeat for the same ``batch_id``."""
+        batch = batch.filter("arrival_time IS NOT NULL")
         increments.write_batch_by_day(self._partial_counts(batch), self.paths.counts, batch_id, "tick_start")
         if self.keep_lines:
             increments.write_batch_by_day(self._staged_lines(batch), self.paths.lines, batch_id, "tick_start")
@@ -160,7 +176,8 @@ class DetectorStream:
         second = F.unix_seconds("tick_start")
         before = increments.newest_before(self.spark, self.paths.progress, batch_id)
         came = [] if final else [row[0] for row in own.select(second).distinct().collect()]
-        newest = max([*came, *([before] if before is not None else [])], default=None)
+        now = [int(self.clock())] if self.clock and not final else []
+        newest = max([*came, *now, *([before] if before is not None else [])], default=None)
         increments.note_newest(self.spark, self.paths.progress, batch_id, newest)
         if newest is None:
             return
@@ -171,7 +188,7 @@ class DetectorStream:
 
         # Counts of a tick lie in its long window, and a late row changes the ticks of the long window after it.
         spans = [(closed_to - long_window, horizon), *((tick - long_window, tick + long_window) for tick in late)]
-        days = increments.days_of(spans)
+        days = increments.days_within(self.spark, self.paths.counts, spans)
         totals = increments.summed(
             increments.read_days(self.spark, self.paths.counts, self.count_schema, days, batch_id), (*self.keys, "tick_start")
         )
@@ -211,6 +228,8 @@ class DetectorStream:
                 self.spark.createDataFrame([], "value STRING").write.mode("overwrite").text(kept[row["folder"]])
 
     def _publish(self, closed_now: DataFrame, batch_id: int) -> None:
+        if self.forward:
+            increments.write_batch(self._lines_of(closed_now, batch_id, detected_only=False), self.paths.forwarded, batch_id)
         if self.archives:
             scored = self._lines_of(closed_now, batch_id, detected_only=False)
             archive.write_text_archive(
@@ -243,6 +262,9 @@ class DetectorStream:
 
     def start(self, source: DataFrame, available_now: bool = False, interval: str | None = None) -> StreamingQuery:
         """Start the query over a streaming DataFrame of shard records."""
+        if self.clock and not available_now:
+            beats = self.spark.readStream.format("rate").option("rowsPerSecond", 1).option("numPartitions", 1).load()
+            source = source.unionByName(beats.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in source.schema)))
         writer = source.writeStream.foreachBatch(self.process).option("checkpointLocation", self.paths.checkpoint)
         if available_now:
             writer = writer.trigger(availableNow=True)
@@ -271,6 +293,12 @@ class DetectorStream:
         staged = increments.read_days(self.spark, self.paths.lines, LINE_SCHEMA, None)
         return staged.join(found, "tick_start").select("seq_no", "line_no", "line", "tick_start", "score")
 
+    def forwarded_lines(self) -> DataFrame:
+        """Every line sent on, of each tick those of the last time it closed."""
+        rows = increments.read_batches(self.spark, self.paths.forwarded, FORWARDED_SCHEMA)
+        last = rows.groupBy("tick_start").agg(F.max(increments.BATCH_COL).alias(increments.BATCH_COL))
+        return rows.join(last, ["tick_start", increments.BATCH_COL]).select("seq_no", "line_no", "line", "tick_start", "score")
+
     def read_detections_archive(self) -> DataFrame:
         return self._read_line_archive(self.paths.detections_archive)
 

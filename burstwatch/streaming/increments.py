@@ -11,7 +11,6 @@ arrive never changes a result.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,14 +71,15 @@ def note_newest(spark: SparkSession, progress: str, batch_id: int, newest: int |
     write_batch(spark.createDataFrame([(newest,)], PROGRESS_SCHEMA), progress, batch_id)
 
 
-def days_of(spans: list[tuple[int, int]]) -> set[str]:
-    """UTC days that spans of seconds since the epoch touch."""
-    return {str(dt.date(1970, 1, 1) + dt.timedelta(days=day)) for a, b in spans for day in range(a // 86_400, b // 86_400 + 1)}
+def days_within(spark: SparkSession, path: str, spans: list[tuple[int, int]]) -> set[int]:
+    """Days stored at ``path`` that spans of seconds since the epoch touch."""
+    stored = {int(folder.rpartition("=")[2]) for folder, _ in existing(spark, f"{path}/day=*")}
+    return {day for day in stored if any(a // 86_400 <= day <= b // 86_400 for a, b in spans)}
 
 
 def utc_day(time: Column) -> Column:
-    """The UTC day of a timestamp as ``yyyy-mm-dd``, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int")).cast("string")
+    """Days from the epoch to a timestamp, a number that every date has."""
+    return F.floor(F.unix_seconds(time) / 86_400).cast("int")
 
 
 def write_batch_by_day(rows: DataFrame, path: str, batch_id: int, time_col: str) -> None:
@@ -94,15 +94,15 @@ def read_batch(spark: SparkSession, path: str, schema: str, batch_id: int) -> Da
     return _read_folders(spark, path, schema, [f for f, _ in existing(spark, f"{path}/day=*/{BATCH_COL}={batch_id}")])
 
 
-def read_days(spark: SparkSession, path: str, schema: str, days: set[str] | None, upto: int | None = None) -> DataFrame:
+def read_days(spark: SparkSession, path: str, schema: str, days: set[int] | None, upto: int | None = None) -> DataFrame:
     """Rows of the given days (all when None) from batches up to ``upto``; other folders are not even listed."""
-    folders = [folder for folder, _ in existing(spark, f"{path}/day=*") if days is None or folder[-10:] in days]
+    folders = [folder for folder, _ in existing(spark, f"{path}/day=*") if days is None or int(folder.rpartition("=")[2]) in days]
     rows = _read_folders(spark, path, schema, folders)
     return rows if upto is None else rows.filter(F.col(BATCH_COL) <= upto)
 
 
 def _read_folders(spark: SparkSession, path: str, schema: str, folders: list[str]) -> DataFrame:
-    full = f"{schema}, day STRING, {BATCH_COL} BIGINT"
+    full = f"{schema}, day INT, {BATCH_COL} BIGINT"
     if not folders:
         return spark.createDataFrame([], full)
     return spark.read.schema(full).option("basePath", path).parquet(*folders)

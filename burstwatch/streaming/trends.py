@@ -56,7 +56,8 @@ class TrendStream:
         closed_to = min(came, default=newest) if before is None else before - self.close_after
         horizon = newest + longest if final else newest - self.close_after
         spans = [(closed_to - longest, horizon), *((window, window) for window in came if window <= closed_to)]
-        parts = increments.read_days(self.spark, self.counts, COUNT_SCHEMA, increments.days_of(spans), batch_id)
+        days = increments.days_within(self.spark, self.counts, spans)
+        parts = increments.read_days(self.spark, self.counts, COUNT_SCHEMA, days, batch_id)
         totals = increments.summed(parts, ("report", "window_start", "token"))
         flagged = totals.join(own.withColumn("_touched", F.lit(True)), ["report", "window_start"], "left")
         closing = flagged.filter((end <= horizon) & ((end > closed_to) | F.coalesce("_touched", F.lit(False)))).drop("_touched")
