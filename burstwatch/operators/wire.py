@@ -17,7 +17,7 @@ WIRE_FIELDS = ("content", "year", "month", "date", "time")
 
 
 def parse_wire(line_rows: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``reason``, the wire fields, ``lang`` and ``event_time`` to each line.
+    """Add ``reason``, the wire fields, ``lang``, ``id`` and ``event_time`` to each line.
 
     ``reason`` is ``invalid_json`` for a line that is not a JSON object,
     ``missing_field`` when a wire field is absent or not a string, else NULL.
@@ -35,6 +35,7 @@ def parse_wire(line_rows: DataFrame, line_col: str = "line") -> DataFrame:
     event_time = F.when(
         reason.isNull(), time_from_parts(F.col("year"), F.col("month"), F.col("date"), F.col("time"))
     )
+    out = out.withColumn("id", F.when(F.col("_is_object"), json.integer_field(F.col("_json"), "$.id")))
     return out.withColumn("reason", reason).withColumn("event_time", event_time).drop("_json", "_is_object")
 
 

@@ -25,6 +25,7 @@ from burstwatch.sinks.console import printed
 from burstwatch.sources.tables import read_tracked_terms, stream_feed_lines, stream_shard_records
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.event_time import EventTimeCounts
+from burstwatch.streaming.history import TrendHistory
 from burstwatch.streaming.ingest import IngestStream
 from burstwatch.streaming.monitor import FeedMonitor
 from burstwatch.streaming.trends import TrendStream
@@ -182,6 +183,13 @@ def trend_report_stream(spark: SparkSession, root: str) -> DataFrame:
     return _trends(spark, root, "trend-stream", REPORTS, echo=True).reports()
 
 
+def trend_history(spark: SparkSession, root: str) -> DataFrame:
+    """Top hashtags and words of every hour, day and week, from the summaries a stream has stored."""
+    history = TrendHistory(spark, scratch_path(spark, "trend-history"))
+    history.start(stream_shard_records(spark, root), availableNow=True).awaitTermination()
+    return history.report()
+
+
 def stream_tick_counts_event_time(spark: SparkSession, root: str, delay: str = "10 minutes") -> DataFrame:
     """Wire messages per event-time minute and trailing hour, late ones dropped."""
     stream = EventTimeCounts(spark, scratch_path(spark, "event-time-stream"), delay=delay)
