@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from burstwatch.config import DEFAULT
-from burstwatch.functions import json
-from burstwatch.functions.text import decode_payload, hashtags, line_array, tokens
+from burstwatch.functions.text import decode_payload, line_array
 from burstwatch.functions.time import floor_time
 from burstwatch.operators import bursts, detector, lines, score, terms, ticks, wire
 from burstwatch.session import saved
@@ -54,52 +53,12 @@ def delivery_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _commonest(rows: DataFrame, value: str, k: int, name: str) -> DataFrame:
-    """The ``k`` commonest values of each burst as a list, ties by code point."""
-    counts = rows.filter(F.col(value).isNotNull()).groupBy("onset", value).agg(F.count("*").alias("n"))
-    order = Window.partitionBy("onset").orderBy(F.desc("n"), F.asc(value))
-    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    ranked = F.array_sort(F.collect_list(F.struct("rank", F.col(value).alias("value"))))
-    return top.groupBy("onset").agg(ranked.getField("value").alias(name))
-
-
 def burst_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Every burst once: its span, size, peak, earliest message, main language and top hashtags.
-
-    A burst is a longest run of adjacent detected minutes.  The window that
-    numbers them holds detected minutes alone, never messages.
-    """
+    """Every burst once: its span, size, peak, earliest message, main language and top hashtags."""
     records = read_shard_records(spark, root)
     found = saved(detector.detections(records, DEFAULT), "detections")
-    minute = F.unix_seconds("tick_start") / DEFAULT.tick_seconds
-    run = minute - F.row_number().over(Window.orderBy("tick_start"))
-    ticks = saved(
-        found.withColumn("run", run).withColumn("onset", F.min("tick_start").over(Window.partitionBy("run"))), "bursts"
-    )
-    bursts = ticks.groupBy("onset").agg(
-        F.max("tick_start").alias("last_tick"), F.sum("sta_count").alias("n_lines"), F.max("score").alias("peak_score")
-    )
-    line_rows = detector.with_tick(lines.record_lines(records), DEFAULT).join(ticks.select("tick_start", "onset"), "tick_start")
-    parsed = json.with_parsed(line_rows, F.col("line")).filter(json.is_object(F.col("line"), F.col("_json")))
-    fields = [json.string_field(F.col("_json"), f"$.{name}").alias(name) for name in ("content", "lang")]
-    place = F.struct("arrival_time", "seq_no", "shard", "line_no").alias("place")
-    messages = saved(parsed.select("onset", place, *fields).filter("content IS NOT NULL"), "burst-messages")
-    first = messages.groupBy("onset").agg(F.min(F.struct("place", "content")).getField("content").alias("first_content"))
-    tags = messages.select("onset", F.explode(hashtags(tokens(F.col("content")))).alias("tag"))
-    return (
-        bursts.join(first, "onset", "left")
-        .join(_commonest(messages, "lang", 1, "langs"), "onset", "left")
-        .join(_commonest(tags, "tag", 3, "top_hashtags"), "onset", "left")
-        .select(
-            "onset",
-            "last_tick",
-            "n_lines",
-            "peak_score",
-            "first_content",
-            F.get("langs", F.lit(0)).alias("lang"),
-            F.coalesce("top_hashtags", F.array().cast("array<string>")).alias("top_hashtags"),
-        )
-    )
+    ticks = saved(bursts.with_onset(found, DEFAULT), "bursts")
+    return bursts.described(ticks, detector.with_tick(lines.record_lines(records), DEFAULT))
 
 
 def messages_after_bursts(spark: SparkSession, root: str) -> DataFrame:

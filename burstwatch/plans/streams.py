@@ -22,12 +22,13 @@ from burstwatch.plans.ingest import IngestOutputs
 from burstwatch.plans.trends import REPORTS
 from burstwatch.session import saved, scratch_path
 from burstwatch.sinks.console import printed
-from burstwatch.sources.tables import read_tracked_terms, stream_feed_lines, stream_shard_records
+from burstwatch.sources.tables import read_shard_records, read_tracked_terms, stream_feed_lines, stream_shard_records
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.event_time import EventTimeCounts
 from burstwatch.streaming.history import TrendHistory
 from burstwatch.streaming.ingest import IngestStream
 from burstwatch.streaming.monitor import FeedMonitor
+from burstwatch.streaming.positions import after_positions, settled_positions
 from burstwatch.streaming.trends import TrendStream
 
 SCORED = ["tick_start", "sta_count", "lta_count", "score"]
@@ -41,6 +42,7 @@ def run_detector_stream(
     cfg: DetectorConfig = DEFAULT,
     interval: str = "60 seconds",
     max_files_per_trigger: int | None = None,
+    start: str | dict[int, int] = "oldest",
 ) -> StreamingQuery:
     """Start the detector with all its outputs; returns the running query.
 
@@ -48,13 +50,16 @@ def run_detector_stream(
     counts and detections are archived as ticks close, each tick's
     score and each detection's line count are printed, and detected lines are
     registered for SQL.  Restarting with the same ``checkpoint`` and
-    ``archive_root`` resumes after the last committed batch.
+    ``archive_root`` resumes after the last committed batch.  ``start`` says
+    where the first run begins: at the ``oldest`` records, at the ``newest``, or
+    behind a sequence number by shard.
     """
     stream = DetectorStream(
         spark, StreamPaths.under(archive_root, checkpoint), cfg,
         archives=True, echo=True, inspect_lines=True, running_total=True, clock=time.time,
     )
-    source = stream_shard_records(spark, source_dir, max_files_per_trigger=max_files_per_trigger)
+    positions = settled_positions(spark, f"{archive_root}/start", start, read_shard_records(spark, source_dir))
+    source = after_positions(stream_shard_records(spark, source_dir, max_files_per_trigger=max_files_per_trigger), positions)
     return stream.start(source, interval=interval)
 
 
@@ -75,6 +80,11 @@ def stream_scored_messages(spark: SparkSession, root: str) -> DataFrame:
     return _detector(spark, root, "scored-stream", forward=True).forwarded_lines()
 
 
+def stream_burst_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Every burst as the stream reports it once it has ended."""
+    return _detector(spark, root, "burst-stream", catalogue=True).reported_bursts()
+
+
 def _detector(spark: SparkSession, root: str, name: str, **options) -> DetectorStream:
     stream = DetectorStream(spark, StreamPaths.under(scratch_path(spark, name)), **options)
     stream.run_available(stream_shard_records(spark, root))

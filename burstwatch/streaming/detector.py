@@ -39,15 +39,21 @@ from pyspark.sql.streaming import StreamingQuery
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions.time import floor_time, shift_time
-from burstwatch.operators import lines, score, ticks
+from burstwatch.operators import bursts, lines, score, ticks
 from burstwatch.plans import inspection
+from burstwatch.session import saved
 from burstwatch.sinks import archive
 from burstwatch.sinks.console import print_lines
 from burstwatch.sources.tables import existing
 from burstwatch.streaming import increments
 
-LINE_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP"
-FORWARDED_SCHEMA = f"{LINE_SCHEMA}, score DOUBLE"
+LINE_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP, shard INT, arrival_time TIMESTAMP"
+FORWARDED_SCHEMA = "seq_no BIGINT, line_no INT, line STRING, tick_start TIMESTAMP, score DOUBLE"
+BURST_SCHEMA = (
+    "onset TIMESTAMP, last_tick TIMESTAMP, n_lines BIGINT, peak_score DOUBLE, "
+    "first_content STRING, lang STRING, top_hashtags ARRAY<STRING>"
+)
+DAY = 86_400
 CLOSED_COLUMNS = ["sta_count", "lta_count", "score", "detected"]
 
 
@@ -61,6 +67,7 @@ class StreamPaths:
     progress: str
     closed: str
     forwarded: str
+    bursts: str
     scored_archive: str
     counts_archive: str
     detections_archive: str
@@ -74,6 +81,7 @@ class StreamPaths:
             f"{base}/state/progress",
             f"{base}/state/closed",
             f"{base}/forwarded",
+            f"{base}/bursts",
             f"{base}/archive/scored",
             f"{base}/archive/counts",
             f"{base}/archive/detections",
@@ -92,6 +100,7 @@ class DetectorStream:
     lines of each closing detected tick for SQL and reports their count;
     ``running_total`` prints the number of detections after every close;
     ``forward`` sends every line on with its tick's score as the tick closes.
+    ``catalogue`` describes each burst once it has ended.
     ``clock`` tells the time in seconds since the epoch to a stream that
     follows a live source.
     """
@@ -109,22 +118,24 @@ class DetectorStream:
         inspect_lines: bool = False,
         running_total: bool = False,
         forward: bool = False,
+        catalogue: bool = False,
         clock: Callable[[], float] | None = None,
         close_after_seconds: int = 60,
     ) -> None:
-        if messages and (keep_lines or archives or inspect_lines or forward):
+        if messages and (keep_lines or archives or inspect_lines or forward or catalogue):
             raise ValueError("only detectors of record lines keep lines or archives")
         self.spark = spark
         self.paths = paths
         self.cfg = cfg
         self.keys = tuple(keys)
         self.messages = messages
-        self.keep_lines = keep_lines or archives or inspect_lines or forward
+        self.keep_lines = keep_lines or archives or inspect_lines or forward or catalogue
         self.archives = archives
         self.echo = echo
         self.inspect_lines = inspect_lines
         self.running_total = running_total
         self.forward = forward
+        self.catalogue = catalogue
         self.clock = clock
         self.close_after = close_after_seconds
         key_schema = "".join(f"{k} STRING, " for k in self.keys)
@@ -132,7 +143,8 @@ class DetectorStream:
         self.closed_schema = (
             f"{key_schema}tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT, score DOUBLE, detected BOOLEAN"
         )
-        increments.ensure_table(spark, paths.closed, self.closed_schema)
+        if catalogue:
+            increments.ensure_table(spark, paths.bursts, BURST_SCHEMA)
         if forward:
             increments.ensure_table(spark, paths.forwarded, FORWARDED_SCHEMA)
         if archives:
@@ -149,12 +161,14 @@ class DetectorStream:
         return ticks.per_tick(self.messages(batch), self.cfg, "arrival_time", keys=self.keys)
 
     def _staged_lines(self, batch: DataFrame) -> DataFrame:
-        line_rows = lines.record_lines(batch.select("seq_no", "arrival_time", "payload"), keep=("seq_no", "arrival_time"))
+        line_rows = lines.record_lines(batch)
         return line_rows.select(
             "seq_no",
             F.col("line_no").cast("int").alias("line_no"),
             "line",
             floor_time(F.col("arrival_time"), self.cfg.tick_seconds).alias("tick_start"),
+            "shard",
+            "arrival_time",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -205,10 +219,8 @@ class DetectorStream:
             on = [scored[key].eqNullSafe(reopened[key]) for key in (*self.keys, "tick_start")]
             closing = closing.unionByName(scored.join(reopened, on, "left_semi"))
         columns = [*self.keys, "tick_start", *CLOSED_COLUMNS]
-        increments.write_batch(closing.select(*columns), self.paths.closed, batch_id)
-        closed_now = self.spark.read.schema(self.closed_schema).parquet(
-            increments.batch_folder(self.paths.closed, batch_id)
-        )
+        increments.write_batch_by_day(closing.select(*columns), self.paths.closed, batch_id, "tick_start")
+        closed_now = increments.read_batch(self.spark, self.paths.closed, self.closed_schema, batch_id).select(*columns)
         self._publish(closed_now, batch_id)
 
     def _lines_of(self, closed_now: DataFrame, batch_id: int, detected_only: bool = True) -> DataFrame:
@@ -227,7 +239,33 @@ class DetectorStream:
             if row["folder"] in kept:
                 self.spark.createDataFrame([], "value STRING").write.mode("overwrite").text(kept[row["folder"]])
 
+    def _report_bursts(self, closed_now: DataFrame, batch_id: int) -> None:
+        """Describe the bursts that have ended and hold or touch a tick of ``closed_now``.
+
+        A burst outgrows the long window that it fills, so it can't last for a
+        day.  The ticks of one day before and after those that closed suffice.
+        """
+        step = self.cfg.tick_seconds
+        second = F.unix_seconds("tick_start")
+        first, last = closed_now.agg(F.min(second), F.max(second)).first()
+        if first is None:
+            increments.write_batch(self.spark.createDataFrame([], BURST_SCHEMA), self.paths.bursts, batch_id)
+            return
+        touched = closed_now.select(F.explode(F.array(*(shift_time(F.col("tick_start"), k * step) for k in (-1, 0, 1)))).alias("tick_start"))
+        near = [(row[0] - DAY, row[0] + DAY) for row in closed_now.select(second - second % DAY).distinct().collect()]
+        closed = self._closed_in(increments.days_within(self.spark, self.paths.closed, near), batch_id)
+        newest = closed.agg(F.max(second)).first()[0]
+        ticks = bursts.with_onset(closed.filter("detected"), self.cfg)
+        onsets = ticks.join(touched.distinct(), "tick_start", "left_semi").select("onset").distinct()
+        ended = ticks.groupBy("onset").agg(F.max(second).alias("last")).filter(F.col("last") < newest).select("onset")
+        ticks = saved(ticks.join(onsets, "onset", "left_semi").join(ended, "onset", "left_semi"), "ended-bursts")
+        days = {row[0] for row in ticks.select(increments.utc_day(F.col("tick_start"))).distinct().collect()}
+        staged = increments.read_days(self.spark, self.paths.lines, LINE_SCHEMA, days, batch_id)
+        increments.write_batch(bursts.described(ticks, staged), self.paths.bursts, batch_id)
+
     def _publish(self, closed_now: DataFrame, batch_id: int) -> None:
+        if self.catalogue:
+            self._report_bursts(closed_now, batch_id)
         if self.forward:
             increments.write_batch(self._lines_of(closed_now, batch_id, detected_only=False), self.paths.forwarded, batch_id)
         if self.archives:
@@ -279,10 +317,13 @@ class DetectorStream:
 
     # -- results ---------------------------------------------------------
 
+    def _closed_in(self, days: set[int] | None, upto: int | None = None) -> DataFrame:
+        rows = increments.read_days(self.spark, self.paths.closed, self.closed_schema, days, upto)
+        return increments.latest(rows, (*self.keys, "tick_start"), CLOSED_COLUMNS)
+
     def closed_ticks(self) -> DataFrame:
         """Every closed tick as last closed: counts, score and ``detected``."""
-        rows = increments.read_batches(self.spark, self.paths.closed, self.closed_schema)
-        return increments.latest(rows, (*self.keys, "tick_start"), CLOSED_COLUMNS)
+        return self._closed_in(None)
 
     def detections(self) -> DataFrame:
         return self.closed_ticks().filter("detected").select(*self.keys, "tick_start", "sta_count", "lta_count", "score")
@@ -293,6 +334,18 @@ class DetectorStream:
         staged = increments.read_days(self.spark, self.paths.lines, LINE_SCHEMA, None)
         return staged.join(found, "tick_start").select("seq_no", "line_no", "line", "tick_start", "score")
 
+    def reported_bursts(self) -> DataFrame:
+        """Every burst that has ended, as last reported.
+
+        A report whose burst late rows have since joined to another or undone
+        no longer fits the detected ticks and is left out.
+        """
+        reports = increments.read_batches(self.spark, self.paths.bursts, BURST_SCHEMA)
+        names = [field.name for field in self.spark.createDataFrame([], BURST_SCHEMA).schema]
+        reports = increments.latest(reports, names[:2], names[2:])
+        spans = bursts.with_onset(self.detections(), self.cfg).groupBy("onset").agg(F.max("tick_start").alias("last_tick"))
+        return reports.join(spans, ["onset", "last_tick"], "left_semi").select(*names)
+
     def forwarded_lines(self) -> DataFrame:
         """Every line sent on, of each tick those of the last time it closed."""
         rows = increments.read_batches(self.spark, self.paths.forwarded, FORWARDED_SCHEMA)

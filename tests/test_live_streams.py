@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.operators import detector, score, statuses, ticks
-from burstwatch.plans import detection, streams
+from burstwatch.plans import detection, reports, streams
 from burstwatch.sources.tables import SHARD_RECORDS_SCHEMA, read_feed_lines, stream_feed_lines
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.monitor import FeedMonitor
@@ -105,3 +105,63 @@ def test_far_dates_do_not_end_a_stream(spark, tmp_path):
     stream.finish()
     found = stream.detections().select(F.col("tick_start").cast("string"), "sta_count").collect()
     assert sorted(map(tuple, found)) == [(t[:-2] + "00", 15) for t in times]
+
+
+def test_bursts_are_reported_when_they_end(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    got = spark_bag(streams.stream_burst_catalogue(spark, root))
+    assert got == spark_bag(reports.burst_catalogue(spark, root))
+    assert got
+
+
+def test_late_rows_join_two_bursts(spark, tmp_path):
+    t0 = dt.datetime(2026, 3, 1, 23, 58)
+
+    def minute(k, lines):
+        return [(100 * k + n, 0, "one", t0 + dt.timedelta(minutes=k), bytearray(b'{"content": "#a b"}')) for n in range(lines)]
+
+    parts = [minute(0, 20) + minute(2, 40), minute(3, 1) + minute(9, 1), minute(1, 30)]
+    stream = DetectorStream(spark, StreamPaths.under(str(tmp_path)), catalogue=True)
+    seen = []
+    for batch_id, part in enumerate(parts):
+        stream.process(spark.createDataFrame(part, SHARD_RECORDS_SCHEMA), batch_id)
+        seen.append(sorted((r.onset - t0, r.n_lines) for r in stream.reported_bursts().collect()))
+    later = dt.timedelta(minutes=2)
+    assert seen == [[(0 * later, 20)], [(0 * later, 20), (later, 40)], [(0 * later, 90)]]
+
+
+def test_detector_starts_at_the_newest_records_and_resumes(spark, tmp_path):
+    source = tmp_path / "landing" / "shard_records"
+    source.mkdir(parents=True)
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+
+    def land(name, first, minute):
+        names = ["seq_no", "shard", "partition_key", "arrival_time", "payload"]
+        rows = [(first + k, k % 2, "one", t0 + dt.timedelta(minutes=minute), b"line") for k in range(20)]
+        table = pa.table(dict(zip(names, map(list, zip(*rows)))))
+        table = table.set_column(1, "shard", table["shard"].cast(pa.int32()))
+        pq.write_table(table.set_column(3, "arrival_time", table["arrival_time"].cast(pa.timestamp("us", tz="UTC"))), source / f"{name}.parquet")
+
+    def run():
+        base = str(tmp_path / "detector")
+        query = streams.run_detector_stream(spark, str(tmp_path / "landing"), f"{base}/checkpoint", base, interval="1 second", start="newest")
+        stream = DetectorStream(spark, StreamPaths.under(base), archives=True)
+        return query, stream
+
+    land("old", 0, 0)
+    for number in (1, 2):
+        query, stream = run()
+        try:
+            if number == 1:
+                wait_for(lambda: query.lastProgress)
+                land("new1", 100, 1)
+            wait_for(lambda: stream.detections().count() == number)
+            finished = query.lastProgress["batchId"] + 1
+            wait_for(lambda: query.lastProgress["batchId"] > finished)  # so that its archives are written
+        finally:
+            query.stop()
+        land(f"new{number + 1}", 100 * (number + 1), number + 1)  # lands while the stream stands still
+    starts = [r.tick_start.minute for r in stream.detections().orderBy("tick_start").collect()]
+    assert starts == [1, 2]
+    archived = stream.read_detections_archive()
+    assert archived.count() == 40
