@@ -124,6 +124,8 @@ class DetectorStream:
     ) -> None:
         if messages and (keep_lines or archives or inspect_lines or forward or catalogue):
             raise ValueError("only detectors of record lines keep lines or archives")
+        if catalogue and (cfg.formula != "sta_lta" or cfg.m < 2):
+            raise ValueError("bursts are reported for STA/LTA scores with m of at least 2, which end them within a day")
         self.spark = spark
         self.paths = paths
         self.cfg = cfg
@@ -242,8 +244,8 @@ class DetectorStream:
     def _report_bursts(self, closed_now: DataFrame, batch_id: int) -> None:
         """Describe the bursts that have ended and hold or touch a tick of ``closed_now``.
 
-        A burst outgrows the long window that it fills, so it can't last for a
-        day.  The ticks of one day before and after those that closed suffice.
+        Each tick of a burst holds ``m`` times the average of its long window, so
+        a burst would have to grow without end to last for a day.  The ticks of one day before and after those that closed suffice.
         """
         step = self.cfg.tick_seconds
         second = F.unix_seconds("tick_start")
