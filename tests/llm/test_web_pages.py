@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -130,6 +131,32 @@ def test_text_beside_the_longest_element_stays(page_body):
     assert main_text.extract(f"<body>{links}{page_body.format(body)}</body>") == f"A lead, in short.\nPart\n{body}"
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<p>One.</p><p>See <a href="/x">a long linked sentence</a>.</p>', "One.\nSee a long linked sentence."),
+        ('<h2><a href="/x">Linked heading</a></h2><p>Text, and more.</p>', "Linked heading\nText, and more."),
+        ('<p>Text.</p><ul><li><a href="/a">Source A</a><li><a href="/b">Source B</a></ul>', "Text.\nSource A\nSource B"),
+    ],
+)
+def test_linked_text_of_an_article_stays(html, text):
+    links = '<div><a href="/c">Other page</a> <a href="/d">One more</a></div>'
+    assert main_text.extract(f"<body>{links}<article>{html}</article>{links}</body>") == text
+    assert main_text.extract(f"<body>{links}<main>{html}</main>{links}</body>") == text
+    assert main_text.extract(f"<main><article>{html}</article>{links}</main>") == text
+
+
+@pytest.mark.parametrize("tag", ["<div>", "<b>", "<a href='/x'>", "<ul><li>", '<div class="menu">', '<b class="ad">'])
+def test_time_does_not_grow_with_the_square_of_open_tags(tag):
+    def seconds(count):
+        start = time.process_time()
+        main_text.extract("<body>" + f"{tag}some text. " * count)
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(40_000) < 40 * max(seconds(4_000), 0.01)
+
+
 def test_main_texts_keep_every_row(spark):
     pages = [page(1, FULL_PAGE), page(1, FULL_PAGE), page(2, None), page(None, "<p>é</p>", None)]
     got = main_text.main_texts(spark.createDataFrame(pages, PAGE_SCHEMA))
