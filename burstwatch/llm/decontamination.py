@@ -7,15 +7,18 @@ bits: two that differ in at most 23 bits differ in at most two bits of some
 block, so each block value lists all items within two bits of it and no item
 within the radius is missed.  Candidates are then compared exactly, by the
 weight of the shingles in common against the weight of all.  Shingles that
-many items hold weigh less.
+many items hold weigh less.  Weights come from counts over the whole benchmark.
 
 A window can only be similar to an item when most of its weight lies in
 shingles that the benchmark holds.  Windows below that bound are not
 fingerprinted, which loses no match.
 
 Scaling: documents are read in place, without a shuffle.  The benchmark is
-taken in blocks of at most ``BLOCK_ITEMS`` items, which bounds what a task
-and the driver hold, with one pass over the documents for each block.
+taken in blocks of about half of ``BLOCK_ITEMS`` items, which bounds what a task
+and the driver hold, with one pass over the documents for each block.  Every
+block needs the weights of all common shingles.  Those are the shingles that
+more than one item in ``RARE`` holds, so there are at most ``RARE`` times as many
+as an average item has, however large the benchmark is.  All others weigh alike.
 
 Defined cases: words are compared in lower case and without ASCII punctuation.
 Items without words match nothing, and items of fewer than five words are
@@ -26,10 +29,11 @@ kept by ``without_passages``.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from math import ceil, log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +48,7 @@ MIN_SIMILARITY = 0.8
 BLOCKS, BLOCK_ERRORS = 8, 2
 RADIUS = BLOCKS * (BLOCK_ERRORS + 1) - 1
 BLOCK_ITEMS = 10_000
+RARE = 1_000
 BITS = np.arange(64, dtype=np.uint64)
 PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 WITHOUT_PUNCTUATION = bytes.maketrans(PUNCTUATION, b" " * len(PUNCTUATION))
@@ -54,11 +59,25 @@ def plain_words(text: str) -> np.ndarray:
     return word_hashes(text.lower().encode("utf-8", "replace").translate(WITHOUT_PUNCTUATION))
 
 
+class ShingleWeights(NamedTuple):
+    """Weights of the shingles that many benchmark items hold, in order of their hashes, and of any other."""
+
+    common: np.ndarray
+    weights: np.ndarray
+    other: float
+
+    def of(self, shingles: np.ndarray) -> np.ndarray:
+        if not len(self.common):
+            return np.full(len(shingles), self.other)
+        at = np.minimum(np.searchsorted(self.common, shingles), len(self.common) - 1)
+        return np.where(self.common[at] == shingles, self.weights[at], self.other)
+
+
 class BenchmarkIndex:
-    """Fingerprints and weighted shingles of a block of benchmark items."""
+    """Fingerprints and shingles of a block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]], min_similarity: float) -> None:
-        self.min_similarity = min_similarity
+    def __init__(self, items: list[tuple[int, str]], weights: ShingleWeights, min_similarity: float) -> None:
+        self.weights, self.min_similarity = weights, min_similarity
         runs = [(item_id, plain_words(text or "")) for item_id, text in items]
         runs = [(item_id, words) for item_id, words in runs if len(words)]
         self.ids = [item_id for item_id, _ in runs]
@@ -66,10 +85,7 @@ class BenchmarkIndex:
         shingles = [shingle_hashes(words, SHINGLE_WORDS) for _, words in runs]
         self.sizes = np.array([len(s) for s in shingles], np.int64)
         self.sets = [np.unique(s) for s in shingles]
-        held = Counter(h for s in self.sets for h in s.tolist())
-        self.known = np.array(sorted(held), np.uint64)
-        self.weights = np.array([log(1 + len(runs) / held[h]) for h in self.known.tolist()])
-        self.unknown_weight = log(1 + len(runs))
+        self.known = np.unique(np.concatenate([*self.sets, np.zeros(0, np.uint64)]))
         whole = np.zeros(1, np.int64)
         self.fingerprints = [self.fingerprints_of(s, whole, whole + len(s))[0] for s in shingles]
         # Items by width and size, block, and each value within BLOCK_ERRORS bits of the item's.
@@ -80,17 +96,15 @@ class BenchmarkIndex:
                 for errors in close:
                     self.near[width, size, block, (self.fingerprints[number] >> 8 * block & 255) ^ errors].append(number)
 
-    def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weight of each shingle, and whether the benchmark holds it."""
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        held = self.known[at] == shingles
-        return np.where(held, self.weights[at], self.unknown_weight), held
+    def holds(self, shingles: np.ndarray) -> np.ndarray:
+        """Whether an item of the block holds each shingle."""
+        return self.known[np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)] == shingles
 
     def fingerprints_of(self, shingles: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[int]:
         """SimHash of each window: the sign of the weighted sum of its shingles' bits, from sums over prefixes."""
         signs = (shingles[:, None] >> BITS & np.uint64(1)).astype(np.int8) * 2 - 1
         sums = np.zeros((len(shingles) + 1, 64))
-        np.cumsum(signs * self.weigh(shingles)[0][:, None], axis=0, out=sums[1:])
+        np.cumsum(signs * self.weights.of(shingles)[:, None], axis=0, out=sums[1:])
         bits = (sums[ends] - sums[starts] > 1e-9).astype(np.uint64) << BITS
         return np.bitwise_or.reduce(bits, axis=1).tolist()
 
@@ -102,8 +116,8 @@ class BenchmarkIndex:
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         both = np.concatenate([self.sets[item], np.unique(window)])
-        total = self.weigh(np.unique(both))[0].sum()
-        return float((self.weigh(both)[0].sum() - total) / total)
+        total = self.weights.of(np.unique(both)).sum()
+        return float((self.weights.of(both).sum() - total) / total)
 
     def matches(self, text: str) -> dict[int, tuple[float, int, int]]:
         """Best window for each item found in ``text``: similarity, first word and words."""
@@ -112,9 +126,10 @@ class BenchmarkIndex:
             if len(words) < width:
                 continue
             shingles = shingle_hashes(words, width)
-            weight, held = self.weigh(shingles)
+            held = self.holds(shingles)
             if not held.any():
                 continue
+            weight = self.weights.of(shingles)
             # What the known shingles of a window weigh beyond the least share of its weight.
             excess = np.concatenate([[0.0], np.cumsum(weight * (held - self.min_similarity + 1e-9))])
             # Start and length of each window, and the size of the items it is compared with.
@@ -136,22 +151,43 @@ class BenchmarkIndex:
         return best
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """Items of ``benchmark`` (``item_id``, ``text``) in blocks of about half of ``BLOCK_ITEMS``."""
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct shingles of each item."""
+    for batch in batches:
+        sets = [np.unique(shingle_hashes(plain_words(text), SHINGLE_WORDS)) for text in batch.column(0).to_pylist()]
+        shingles = np.concatenate([np.zeros(0, np.uint64), *sets])
+        yield pa.RecordBatch.from_arrays([pa.array(shingles.view(np.int64))], ["shingle"])
+
+
+def shingle_weights(items: DataFrame, n_items: int) -> ShingleWeights:
+    """Weights by how many of all ``items`` hold a shingle: the logarithm of one plus its rarity, at most ``RARE``."""
+    counts = items.select("text").mapInArrow(_item_shingles, "shingle BIGINT").groupBy("shingle").count()
+    rows = counts.filter(F.col("count") > max(1, n_items / RARE)).collect()
+    common = np.array([row[0] for row in rows], np.int64).view(np.uint64)
+    weights = np.log1p(n_items / np.array([row[1] for row in rows], np.float64))
+    order = np.argsort(common)
+    return ShingleWeights(common[order], weights[order], log(1 + min(n_items, RARE)))
+
+
+def benchmark_indexes(benchmark: DataFrame, min_similarity: float) -> Iterator[Callable[[], BenchmarkIndex]]:
+    """For each block of items of ``benchmark`` (``item_id``, ``text``), what builds its index inside a task."""
     items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).filter("text IS NOT NULL")
-    blocks = max(1, ceil(2 * items.count() / BLOCK_ITEMS))
+    n_items = items.count()
+    weights = shingle_weights(items, n_items)
+    blocks = max(1, ceil(2 * n_items / BLOCK_ITEMS))
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for block in range(blocks):
-        yield [tuple(row) for row in items.filter(number == block).collect()]
+        rows = [tuple(row) for row in items.filter(number == block).collect()]
+        yield partial(BenchmarkIndex, rows, weights, min_similarity)
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row for each benchmark item that a row of ``docs`` holds, at its best place."""
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("text IS NOT NULL")
 
-    def search(items: list[tuple[int, str]]) -> DataFrame:
+    def search(build_index: Callable[[], BenchmarkIndex]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(items, min_similarity)
+            index = build_index()
             for batch in batches:
                 rows = [
                     (doc_id, index.ids[item], start, words, similarity)
@@ -164,21 +200,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float =
 
         return texts.mapInArrow(find, MATCH_SCHEMA)
 
-    return reduce(DataFrame.unionByName, map(search, item_blocks(benchmark)))
+    return reduce(DataFrame.unionByName, map(search, benchmark_indexes(benchmark, min_similarity)))
 
 
 def without_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Rows of ``docs`` that hold no benchmark item."""
 
-    def clean_of(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+    def clean_of(rows: DataFrame, build_index: Callable[[], BenchmarkIndex]) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = BenchmarkIndex(items, min_similarity)
+            index = build_index()
             for batch in batches:
                 yield batch.filter(pa.array([not index.matches(t or "") for t in batch.column("text").to_pylist()], pa.bool_()))
 
         return rows.mapInArrow(keep, docs.schema)
 
-    return reduce(clean_of, item_blocks(benchmark), docs)
+    return reduce(clean_of, benchmark_indexes(benchmark, min_similarity), docs)
 
 
 def document_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -283,6 +283,45 @@ def test_benchmark_passages_are_found_and_clean_texts_kept(spark, corpus):
     assert decontamination.find_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def shingle_list(text):
+    words = text.split()
+    return [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+
+
+@pytest.mark.parametrize("block_items", [10, 10_000])
+def test_benchmark_passages_match_trying_every_window(spark, monkeypatch, block_items):
+    """Items share an opening, so weights differ, and must not depend on how many items are searched at once."""
+    monkeypatch.setattr(decontamination, "BLOCK_ITEMS", block_items)
+    rng = random.Random(11)
+    opening = made_up_text(rng, 12)
+    items = [f"{opening} {made_up_text(rng, 30)}" if k % 2 else made_up_text(rng, 42) for k in range(24)]
+    docs = []
+    for k, item in enumerate(items * 3):
+        words = item.split()
+        for place in rng.sample(range(42), k % 3):
+            words[place] = "edited"
+        docs.append(f"{made_up_text(rng, 9)} {' '.join(words)} {opening}")
+
+    sets = [set(shingle_list(item)) for item in items]
+    held = Counter(s for found in sets for s in found)
+
+    def weight(shingles):
+        return sum(np.log1p(len(items) / max(1, held[s])) for s in shingles)
+
+    want = {}
+    for doc_id, doc in enumerate(docs):
+        found = shingle_list(doc)
+        windows = [set(found[start : start + 38]) for start in range(len(found) - 37)]
+        for item_id, item in enumerate(sets):
+            best = max(weight(item & window) / weight(item | window) for window in windows)
+            if best >= 0.8:
+                want[doc_id, item_id] = best
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id BIGINT, text STRING")
+    found = decontamination.find_passages(documents(spark, enumerate(docs)), benchmark).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == pytest.approx(want)
+    assert len(docs) / 3 <= len(want) < len(docs)
+
+
 def test_a_text_shorter_than_the_benchmark_item_is_compared(spark):
     words = made_up_text(random.Random(10), 40).split()
     benchmark = spark.createDataFrame([(1, " ".join(words))], "item_id BIGINT, text STRING")
