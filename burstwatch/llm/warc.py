@@ -9,8 +9,9 @@ Scaling: payloads with equal digests never meet in one task.  Equal headers
 are counted before the shuffle, and payloads are joined by digest and page, so
 a page copied a billion times is spread like any other.  Files are written by
 Spark's own writer, whose commit survives lost executors and works on any
-store.  A file holds ``RECORDS_PER_FILE`` records at most, since the reader
-takes one file at a time into memory.
+store.  The reader takes one file at a time into memory, so large payloads are
+written by themselves, fewer to a file: ``FILE_LIMITS`` bounds a file to about
+320 MB before compression, or to one record where that is larger.
 
 Defined cases: a null payload is an empty one.  Rows that repeat a page id,
 address and payload give one response and revisits of it.  A null page id
@@ -35,7 +36,8 @@ VERSION = "WARC/1.1"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
 MIN_REVISIT_BYTES = 0
-RECORDS_PER_FILE = 5_000
+# Payloads below so many bytes go into files of so many records; None stands for any size.
+FILE_LIMITS = ((64 << 10, 5_000), (4 << 20, 80), (None, 1))
 BASE32_DIGITS, BASE32_LETTERS = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 RECORD_SCHEMA = (
@@ -68,9 +70,35 @@ def _record(kind: str, record_id: Column, refers_to: Column | None, payload: Col
 
 
 def _record_id(page_id: Column, key: Column, copy: Column) -> Column:
-    """``urn:page:<page id, may be empty>:<hash of the row>:<number among equal rows>``"""
+    """``urn:page:<page id, may be empty>:<hash of page, address and payload>:<number among equal rows>``"""
     page = F.coalesce(page_id.cast("string"), F.lit(""))
-    return F.concat(F.lit("urn:page:"), page, F.lit(":"), F.lower(F.hex(F.xxhash64(key))), F.lit(":"), copy)
+    return F.concat(F.lit("urn:page:"), page, F.lit(":"), F.lower(F.hex(F.xxhash64(key, "digest"))), F.lit(":"), copy)
+
+
+def _shared_headers(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Each distinct header whose payload may be stored once for several pages, with its number of rows."""
+    shared = rows.filter(F.octet_length("payload") >= min_revisit_bytes)
+    return shared.groupBy("digest", "key", "page_id", "url").agg(F.count("*").alias("copies"))
+
+
+def _originals(headers: DataFrame) -> DataFrame:
+    """The page that keeps the payload of each digest."""
+    return headers.groupBy("digest").agg(F.max(F.struct("page_id", "key")).alias("o")).select("digest", "o.*")
+
+
+def _responses(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Records with a payload: one for each digest, and one for each row with a small payload."""
+    shared = F.octet_length("payload") >= min_revisit_bytes
+    originals = _originals(_shared_headers(rows, min_revisit_bytes))
+    stored = (
+        rows.filter(shared)
+        .join(originals.select("digest", "key"), ["digest", "key"])
+        .dropDuplicates(["digest", "key"])
+        .select(_record("response", _record_id(F.col("page_id"), F.col("key"), F.lit("0")), None, F.col("payload")))
+    )
+    small = rows.filter(~shared).withColumn("copy", F.monotonically_increasing_id().cast("string"))
+    record_id = _record_id(F.col("page_id"), F.col("key"), F.col("copy"))
+    return stored.unionByName(small.select(_record("response", record_id, None, F.col("payload"))))
 
 
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> None:
@@ -86,20 +114,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
         base32_sha1(payload).alias("digest"),
         F.to_json(F.struct("page_id", "url")).alias("key"),
     )
-    shared = F.octet_length("payload") >= min_revisit_bytes
-    headers = rows.filter(shared).groupBy("digest", "key", "page_id", "url").agg(F.count("*").alias("copies"))
-    originals = headers.groupBy("digest").agg(F.max(F.struct("page_id", "key")).alias("o")).select("digest", "o.*")
-
-    stored = (
-        rows.filter(shared)
-        .join(originals.select("digest", "key"), ["digest", "key"])
-        .dropDuplicates(["digest", "key"])
-        .select(_record("response", _record_id(F.col("page_id"), F.col("key"), F.lit("0")), None, F.col("payload")))
-    )
-    small = rows.filter(~shared).withColumn("copy", F.monotonically_increasing_id().cast("string"))
-    always = small.select(
-        _record("response", _record_id(F.col("page_id"), F.col("key"), F.col("copy")), None, F.col("payload"))
-    )
+    size = F.octet_length("payload")
+    headers = _shared_headers(rows, min_revisit_bytes)
+    originals = _originals(headers)
     original = originals.select("digest", F.col("page_id").alias("original_page"), F.col("key").alias("original_key"))
     first = F.when(F.col("key") == F.col("original_key"), 1).otherwise(0)
     revisits = (
@@ -116,14 +133,14 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
             )
         )
     )
-    (
-        stored.unionByName(always)
-        .unionByName(revisits)
-        .write.option("lineSep", END)
-        .option("compression", "gzip")
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path)
-    )
+    least = 0
+    for limit, records in FILE_LIMITS:
+        # Equal payloads have equal sizes, so a range of sizes holds all copies of each.
+        sized = rows.filter((size >= least) & (size < limit if limit else F.lit(True)))
+        found = _responses(sized, min_revisit_bytes)
+        writer = (found if least else found.unionByName(revisits)).write.mode("append" if least else "error")
+        writer.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", records).text(path)
+        least = limit
 
 
 def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:

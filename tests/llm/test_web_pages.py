@@ -40,6 +40,28 @@ def test_archives_keep_one_payload_and_resolve_the_rest(spark, tmp_path, min_byt
     assert Counter(map(tuple, got)) == want
 
 
+def test_large_payloads_share_a_file_with_few_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_LIMITS", ((100, 50), (1_000, 3), (None, 1)))
+    sizes = [10, 99, 100, 500, 999, 1_000, 5_000]
+    pages = [page(100 * size + k, chr(97 + k % 5) * size) for size in sizes for k in range(10)]
+    path = tmp_path / "archive"
+    warc.write_archives(spark.createDataFrame(pages, PAGE_SCHEMA).coalesce(1), str(path), 50)
+    for file in path.glob("*.gz"):
+        payloads = [len(payload) for _, payload in warc.parse_records(file.read_bytes())]
+        assert len(payloads) <= (1 if max(payloads, default=0) >= 1_000 else 3 if max(payloads, default=0) >= 100 else 50)
+    got = warc.read_archives(spark, str(path)).collect()
+    assert Counter((r.page_id, r.payload_bytes) for r in got) == Counter((p[0], len(p[2])) for p in pages)
+    assert sum(r.record_type == "revisit" for r in got) == 5 * (len(sizes) - 1)
+
+
+def test_a_page_stored_in_two_versions_is_revisited_once(spark, tmp_path):
+    pages = [page(9, "first version"), page(9, "second version"), page(1, "first version"), page(2, "second version")]
+    path = str(tmp_path / "archive")
+    warc.write_archives(spark.createDataFrame(pages, PAGE_SCHEMA), path)
+    got = warc.read_archives(spark, path).select("page_id", "payload_bytes", "refers_to").collect()
+    assert Counter(map(tuple, got)) == Counter([(9, 13, None), (9, 14, None), (1, 13, 9), (2, 14, 9)])
+
+
 def test_archives_of_no_pages(spark, tmp_path):
     path = str(tmp_path / "archive")
     warc.write_archives(spark.createDataFrame([], PAGE_SCHEMA), path)
