@@ -47,6 +47,7 @@ def parse_statuses(feed: DataFrame) -> DataFrame:
         F.when(is_obj, json.string_field(parsed, "$.created_at")).alias("created_at"),
         F.when(is_obj, json.string_field(parsed, "$.lang")).alias("lang"),
         F.when(is_obj, json.integer_field(parsed, "$.user.id")).alias("user_id"),
+        F.when(is_obj, json.integer_field(parsed, "$.delete.status.id")).alias("deleted_id"),
     )
 
 

@@ -24,6 +24,7 @@ from burstwatch.session import saved, scratch_path
 from burstwatch.sinks.console import printed
 from burstwatch.sources.tables import read_shard_records, read_tracked_terms, stream_feed_lines, stream_shard_records
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
+from burstwatch.streaming.distinct import DistinctDetectorStream
 from burstwatch.streaming.event_time import EventTimeCounts
 from burstwatch.streaming.history import TrendHistory
 from burstwatch.streaming.ingest import IngestStream
@@ -112,6 +113,13 @@ def stream_detected_ticks(spark: SparkSession, root: str) -> DataFrame:
     return _detector(spark, root, "detection-stream").detections()
 
 
+def stream_detect_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Burst minutes of distinct messages: what is sent or delivered again within an hour raises no alarm."""
+    stream = DistinctDetectorStream(spark, StreamPaths.under(scratch_path(spark, "distinct-stream")))
+    stream.run_available(stream_shard_records(spark, root))
+    return stream.detections()
+
+
 def stream_running_detections(spark: SparkSession, root: str) -> DataFrame:
     """The number of burst minutes detected over the whole stream."""
     stream = _detector(spark, root, "running-stream", running_total=True)

@@ -156,7 +156,7 @@ class DetectorStream:
 
     # -- per batch -------------------------------------------------------
 
-    def _partial_counts(self, batch: DataFrame) -> DataFrame:
+    def _partial_counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
         if self.messages is None:
             counted = lines.with_line_count(batch.select("arrival_time", "payload"))
             return ticks.per_tick(counted, self.cfg, "arrival_time", F.col("n_lines"))
@@ -176,7 +176,7 @@ class DetectorStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch; safe to repeat for the same ``batch_id``."""
         batch = batch.filter("arrival_time IS NOT NULL")
-        increments.write_batch_by_day(self._partial_counts(batch), self.paths.counts, batch_id, "tick_start")
+        increments.write_batch_by_day(self._partial_counts(batch, batch_id), self.paths.counts, batch_id, "tick_start")
         if self.keep_lines:
             increments.write_batch_by_day(self._staged_lines(batch), self.paths.lines, batch_id, "tick_start")
         self._close(batch_id, final=False)
