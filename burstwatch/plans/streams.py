@@ -21,7 +21,6 @@ from burstwatch.operators import lines, terms, wire
 from burstwatch.plans.ingest import IngestOutputs
 from burstwatch.plans.trends import REPORTS
 from burstwatch.session import saved, scratch_path
-from burstwatch.sinks.console import printed
 from burstwatch.sources.tables import read_shard_records, read_tracked_terms, stream_feed_lines, stream_shard_records
 from burstwatch.streaming.detector import DetectorStream, StreamPaths
 from burstwatch.streaming.distinct import DistinctDetectorStream
@@ -164,13 +163,13 @@ def stream_detected_ticks_event_time(spark: SparkSession, root: str, delay_secon
 
 
 def stream_score_console(spark: SparkSession, root: str) -> DataFrame:
-    """Print the score of every minute from the first with lines to the last, as the stream left it."""
-    closed = saved(_detector(spark, root, "score-stream").closed_ticks(), "closed-ticks")
-    filled = closed.filter("sta_count > 0")
+    """The score of every minute from the first with lines to the last; the stream prints each as the minute closes."""
+    closed = _detector(spark, root, "score-stream", score_lines=True).closed_ticks()
+    filled = saved(closed.filter("sta_count > 0").select("tick_start", "score"), "filled-ticks")
     bounds = filled.agg(F.min("tick_start").alias("first"), F.max("tick_start").alias("last")).filter("first IS NOT NULL")
     grid = bounds.select(F.explode(F.sequence("first", "last", F.expr(f"INTERVAL {DEFAULT.tick_seconds} SECONDS"))).alias("tick_start"))
     scores = grid.join(filled, "tick_start", "left").select("tick_start", F.coalesce("score", F.lit(0.0)).alias("score"))
-    return printed(scores.withColumn("line", F.col("score").cast("string")), "scores", ("tick_start",))
+    return scores.withColumn("line", F.col("score").cast("string"))
 
 
 def stream_archive_detections(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,8 @@ class StreamPaths:
     counts: str
     lines: str
     progress: str
+    totals: str
+    spans: str
     closed: str
     forwarded: str
     bursts: str
@@ -79,6 +81,8 @@ class StreamPaths:
             f"{base}/state/counts",
             f"{base}/state/lines",
             f"{base}/state/progress",
+            f"{base}/state/totals",
+            f"{base}/state/spans",
             f"{base}/state/closed",
             f"{base}/forwarded",
             f"{base}/bursts",
@@ -99,6 +103,7 @@ class DetectorStream:
     score and each detection's line count; ``inspect_lines`` registers the
     lines of each closing detected tick for SQL and reports their count;
     ``running_total`` prints the number of detections after every close;
+    ``score_lines`` prints the bare score of each tick as it closes, quiet ticks included;
     ``forward`` sends every line on with its tick's score as the tick closes.
     ``catalogue`` describes each burst once it has ended.
     ``clock`` tells the time in seconds since the epoch to a stream that
@@ -117,6 +122,7 @@ class DetectorStream:
         echo: bool = False,
         inspect_lines: bool = False,
         running_total: bool = False,
+        score_lines: bool = False,
         forward: bool = False,
         catalogue: bool = False,
         clock: Callable[[], float] | None = None,
@@ -136,6 +142,7 @@ class DetectorStream:
         self.echo = echo
         self.inspect_lines = inspect_lines
         self.running_total = running_total
+        self.score_lines = score_lines
         self.forward = forward
         self.catalogue = catalogue
         self.clock = clock
@@ -223,8 +230,31 @@ class DetectorStream:
         columns = [*self.keys, "tick_start", *CLOSED_COLUMNS]
         increments.write_batch_by_day(closing.select(*columns), self.paths.closed, batch_id, "tick_start")
         closed_now = increments.read_batch(self.spark, self.paths.closed, self.closed_schema, batch_id).select(*columns)
+        if self.score_lines:
+            self._print_scores(closed_now, closed_to, min(horizon, newest))
         self._publish(closed_now, batch_id)
 
+    def _print_scores(self, closed_now: DataFrame, after: int, upto: int) -> None:
+        """Print the scores of ``closed_now``, and 0 for the ticks between two times whose long window is empty."""
+        step = self.cfg.tick_seconds
+        grid = self.spark.range((after // step + 1) * step, upto + 1, step).select(F.timestamp_seconds("id").alias("tick_start"))
+        quiet = grid.join(closed_now, "tick_start", "left_anti").withColumn("score", F.lit(0.0))
+        scores = closed_now.filter(F.unix_seconds("tick_start") <= upto).select("tick_start", "score").unionByName(quiet)
+        print_lines(scores, "score", order_by=("tick_start",))
+
+    def _detections_so_far(self, closed_now: DataFrame, batch_id: int) -> int:
+        """The total of the batch before, corrected by the ticks that this batch closed or closed again."""
+        total = increments.total_of(self.spark, self.paths.totals, batch_id - 1)
+        if total is None:
+            total = self._closed_in(None, batch_id - 1).filter("detected").count()
+        days = {row[0] for row in closed_now.select(increments.utc_day(F.col("tick_start"))).distinct().collect()}
+        again = closed_now.select(*self.keys, "tick_start").alias("now")
+        earlier = self._closed_in(days, batch_id - 1).filter("detected").alias("then")
+        on = [F.col(f"then.{key}").eqNullSafe(F.col(f"now.{key}")) for key in (*self.keys, "tick_start")]
+        total += closed_now.filter("detected").count() - earlier.join(again, on, "left_semi").count()
+        increments.note_total(self.spark, self.paths.totals, batch_id, total)
+        return total
+
     def _lines_of(self, closed_now: DataFrame, batch_id: int, detected_only: bool = True) -> DataFrame:
         """Staged lines of the detected (else non-empty) ticks among ``closed_now``, with the score."""
         wanted = F.col("detected") if detected_only else F.col("sta_count") > 0
@@ -295,8 +325,7 @@ class DetectorStream:
         if self.inspect_lines:
             inspection.inspect(self._lines_of(closed_now, batch_id))
         if self.running_total:
-            total = self.closed_ticks().filter("detected").count()
-            print(f"detections so far: {total}")
+            print(f"detections so far: {self._detections_so_far(closed_now, batch_id)}")
 
     # -- running ---------------------------------------------------------
 

@@ -71,7 +71,7 @@ class DistinctDetectorStream(DetectorStream):
     """Detects bursts of distinct messages; delivering any record again changes nothing."""
 
     def _partial_counts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        path = f"{self.paths.counts}-spans"
+        path = self.paths.spans
         increments.write_batch_by_day(line_spans(batch), path, batch_id, "first")
         fresh = increments.read_batch(self.spark, path, SPAN_SCHEMA, batch_id)
         hours = [row[0] for row in fresh.select("hour").distinct().collect()]

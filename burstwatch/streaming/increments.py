@@ -20,6 +20,7 @@ from burstwatch.sources.tables import existing
 
 BATCH_COL = "batch_id"
 PROGRESS_SCHEMA = "newest BIGINT"
+TOTAL_SCHEMA = "total BIGINT"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -71,6 +72,17 @@ def note_newest(spark: SparkSession, progress: str, batch_id: int, newest: int |
     write_batch(spark.createDataFrame([(newest,)], PROGRESS_SCHEMA), progress, batch_id)
 
 
+def total_of(spark: SparkSession, totals: str, batch_id: int) -> int | None:
+    """The running total that a batch noted, or None."""
+    folder = batch_folder(totals, batch_id)
+    row = spark.read.schema(TOTAL_SCHEMA).parquet(folder).first() if existing(spark, folder) else None
+    return row and row["total"]
+
+
+def note_total(spark: SparkSession, totals: str, batch_id: int, total: int) -> None:
+    write_batch(spark.createDataFrame([(total,)], TOTAL_SCHEMA), totals, batch_id)
+
+
 def days_within(spark: SparkSession, path: str, spans: list[tuple[int, int]]) -> set[int]:
     """Days stored at ``path`` that spans of seconds since the epoch touch."""
     stored = {int(folder.rpartition("=")[2]) for folder, _ in existing(spark, f"{path}/day=*")}
