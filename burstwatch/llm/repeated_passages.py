@@ -10,8 +10,9 @@ hashes, in three steps that keep the sorted set small:
    nowhere else hold no repeats.
 2. Fragments that are equal as a whole are repeats from end to end.
 3. The rest, the ends of repeated passages, are gathered by anchor.  Their
-   suffixes are merge-sorted by the hash of their first ``PASSAGE`` bytes, and
-   neighbours that agree are confirmed by a second, independent hash.
+   suffixes are merge-sorted.  A binary search over the prefix hashes finds how
+   far two suffixes agree, and the next byte tells their order.  Neighbours
+   that agree over a whole passage are confirmed byte by byte.
 
 Scaling: fragments are numbers of about 85 bytes of text each, and are counted
 before they are shuffled.  Only one copy of each distinct fragment from step 3
@@ -42,6 +43,7 @@ from burstwatch.session import saved
 PASSAGE, GRAM = 200, 32
 GROUP = 5_000
 CHUNK_BYTES = 2 << 20
+VERIFIED = 1 << 16  # pairs of windows compared byte by byte at a time
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)  # odd, so that they have inverses modulo 2**64
 LETTERS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
 
@@ -66,6 +68,17 @@ class PrefixHashes:
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         return mixed((self._sums[ends] - self._sums[starts]) * self._shift[: len(self._sums)][starts])
 
+    def common(self, one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:
+        """Length of the common extension of two places, ``limit`` at most, by binary search."""
+        sums, same, step = self._sums, np.zeros(len(one), np.int64), 1 << (limit.bit_length() - 1)
+        one_sum, other_sum, one_shift, other_shift = sums[one], sums[other], self._shift[one], self._shift[other]
+        while step:
+            reach = np.minimum(same + step, limit)
+            equal = (sums[one + reach] - one_sum) * one_shift == (sums[other + reach] - other_sum) * other_shift
+            same = np.where(equal, reach, same)
+            step >>= 1
+        return same
+
 
 def least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of each ``width`` neighbouring values."""
@@ -129,30 +142,83 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(pieces, pa.binary())], [*names, "piece"])
 
 
-def repeated_windows(pieces: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Piece, offset, hash and repetition of every window, in the order of the window hashes."""
+def merge_sorted(data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes of ``data`` that begin at ``at`` within each group, and how far each agrees with the one before.
+
+    A merge sort of all groups at once.  Two suffixes are compared by their
+    first eight bytes, then by the byte after their common extension, up to
+    ``PASSAGE`` bytes.
+    """
+    heads = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8")[:, 0].astype(np.uint64)
+    order = np.argsort(group, kind="stable")
+    opens = np.flatnonzero(np.diff(group[order], prepend=-1))
+    sizes = np.diff(np.append(opens, len(order)))
+    begin, size = np.repeat(opens, sizes), np.repeat(sizes, sizes)
+    width, moving = 1, np.flatnonzero(size > 1)
+    while len(moving):
+        first, own = begin[moving], at[order[moving]]
+        run, rank = np.divmod(moving - first, width)
+        low = first + np.minimum((run ^ 1) * width, size[moving])
+        high = np.minimum(low + width, first + size[moving])
+        found, ties_first = low.copy(), run & 1 == 1
+        for _ in range(width.bit_length()):
+            middle = (found + high) >> 1
+            other = at[order[np.minimum(middle, len(order) - 1)]]
+            precedes = heads[other] < heads[own]
+            alike = np.flatnonzero(heads[other] == heads[own])
+            one, two = own[alike], other[alike]
+            same = hashes.common(one, two, PASSAGE)
+            end = np.minimum(same, PASSAGE - 1)
+            precedes[alike] = np.where(same < PASSAGE, data[two + end] < data[one + end], ties_first[alike])
+            searching = found < high
+            high = np.where(searching & ~precedes, middle, high)
+            found = np.where(searching & precedes, middle + 1, found)
+        merged = order.copy()
+        merged[first + (run >> 1) * 2 * width + rank + found - low] = order[moving]
+        order, width = merged, 2 * width
+        moving = moving[size[moving] > width]
+    same = np.zeros(len(order), np.int64)
+    inner = np.flatnonzero(begin != np.arange(len(order)))
+    same[inner] = hashes.common(at[order[inner]], at[order[inner - 1]], PASSAGE)
+    return order, same
+
+
+def repeated_windows(anchors: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Piece, offset, repetition of every window, and whether it is the first of its kind, in sorted order.
+
+    Equal windows hold their anchor at the same distance, so only windows that
+    agree in both are sorted together.
+    """
     data = np.frombuffer(b"".join(pieces), np.uint8)
-    lengths = np.array([len(piece) for piece in pieces])
+    lengths = np.array([len(raw) for raw in pieces])
     counts, begins = lengths - PASSAGE + 1, np.cumsum(lengths) - lengths
     piece = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = begins[piece] + offset
-    hashes = PrefixHashes(data).of(at, at + PASSAGE)
-    order = np.argsort(hashes, kind="stable")
-    hashes, at = hashes[order], at[order]
-    second = PrefixHashes(data, 1).of(at, at + PASSAGE)
-    same = (hashes[1:] == hashes[:-1]) & (second[1:] == second[:-1])
-    repeated = np.zeros(len(at), bool)
-    repeated[1:] |= same
-    repeated[:-1] |= same
-    first = np.concatenate([[True], ~same])
-    return piece[order], offset[order], mixed(hashes ^ second), repeated, first
+    at, hashes = begins[piece] + offset, PrefixHashes(data)
+    anchored = np.flatnonzero(hashes.of(slice(0, len(data) - GRAM + 1), slice(GRAM, None)) == np.repeat(anchors, lengths)[: len(data) - GRAM + 1])
+    distance = anchored[np.searchsorted(anchored, at)] - at
+    order, same = merge_sorted(data, hashes, at, np.unique(anchors, return_inverse=True)[1][piece] * PASSAGE + distance)
+    at, again = at[order], np.flatnonzero(same == PASSAGE)
+    windows = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
+    equal = np.zeros(len(at), bool)
+    for part in np.array_split(again, 1 + len(again) // VERIFIED):
+        equal[part] = (windows[at[part]] == windows[at[part - 1]]).all(axis=1)
+    return piece[order], offset[order], equal | np.append(equal[1:], False), ~equal
+
+
+def window_keys(pieces: list[bytes], piece: np.ndarray, offset: np.ndarray) -> np.ndarray:
+    """One number for each of the given windows, from two independent hashes, by which tasks compare them."""
+    data = np.frombuffer(b"".join(pieces), np.uint8)
+    lengths = np.array([len(raw) for raw in pieces])
+    at = (np.cumsum(lengths) - lengths)[piece] + offset
+    return mixed(PrefixHashes(data).of(at, at + PASSAGE) ^ PrefixHashes(data, 1).of(at, at + PASSAGE)).view(np.int64)
 
 
 def _spans(rows: list[tuple]) -> pa.RecordBatch:
     """Repeated spans of single fragments, and the distinct windows of groups split over several tasks."""
-    split, single, keys, starts = (np.array([row[k] for row in rows]) for k in range(4))
-    piece, offset, hashes, repeated, first = repeated_windows([row[4] for row in rows])
+    anchors, split, single, keys, starts = (np.array([row[k] for row in rows]) for k in range(5))
+    pieces = [row[5] for row in rows]
+    piece, offset, repeated, first = repeated_windows(anchors.view(np.uint64), pieces)
     found = repeated & single[piece]
     order = np.lexsort((offset[found], piece[found]))
     where, begin = piece[found][order], offset[found][order]
@@ -164,7 +230,8 @@ def _spans(rows: list[tuple]) -> pa.RecordBatch:
     key = np.concatenate([keys[where[opens]], keys[piece[shared]]])
     start = np.concatenate([starts[where[opens]] + begin[opens], at])
     stop = np.concatenate([starts[where[closes]] + begin[closes] + PASSAGE, at + PASSAGE])
-    window = pa.array(np.concatenate([np.zeros(opens.sum(), np.int64), hashes[shared].view(np.int64)]))
+    sent = window_keys(pieces, piece[shared], offset[shared]) if shared.any() else np.zeros(0, np.int64)
+    window = pa.array(np.concatenate([np.zeros(opens.sum(), np.int64), sent]))
     return pa.RecordBatch.from_arrays([pa.array(key), pa.array(start), pa.array(stop), window], ["text_key", "start", "stop", "window"])
 
 
@@ -178,7 +245,7 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     yield _spans(rows)
                     rows, held = [], 0
                 group = (anchor, block)
-            rows.append(tuple(row))
+            rows.append((anchor, *row))
             held += len(row[-1])
     if rows:
         yield _spans(rows)

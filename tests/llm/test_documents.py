@@ -174,6 +174,26 @@ def test_repeated_passages_match_a_search_of_every_window(spark, corpus):
         assert got == want
 
 
+def test_suffixes_are_sorted_by_their_bytes():
+    rng = random.Random(4)
+    data = b"".join(rng.choice([b"abc" * 30, b"ab" * 130, rng.randbytes(90)]) for _ in range(12)) + bytes(repeated_passages.PASSAGE)
+    at = np.array(rng.sample(range(len(data) - repeated_passages.PASSAGE), 500))
+    group = at % 3
+    letters = np.frombuffer(data, np.uint8)
+    order, same = repeated_passages.merge_sorted(letters, repeated_passages.PrefixHashes(letters), at, group)
+    keys = [(g, data[k : k + repeated_passages.PASSAGE]) for g, k in zip(group[order], at[order], strict=True)]
+    assert sorted(order) == list(range(500)) and keys == sorted(keys)
+    assert [s == repeated_passages.PASSAGE for s in same[1:]] == [a == b for a, b in zip(keys, keys[1:], strict=False)]
+
+
+def test_passages_with_equal_hashes_but_other_bytes_are_no_repeats(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "LETTERS", np.zeros((2, 256), np.uint64))
+    rng = random.Random(5)
+    pieces = [rng.randbytes(repeated_passages.PASSAGE) for _ in range(3)]
+    anchor = repeated_passages.mixed(np.zeros(3, np.uint64))
+    assert not repeated_passages.repeated_windows(anchor, pieces)[2].any()
+
+
 def test_packing_holds_every_byte_once(spark, corpus):
     docs = documents(spark, corpus).repartition(3)
     capacities = (256, 512, 1024)
