@@ -62,7 +62,8 @@ class PrefixHashes:
         length = 1 << max(16, len(data).bit_length())
         base = BASES[which]
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(LETTERS[which][data] * _powers(base, length)[: len(data)], out=self._sums[1:])
+        self._powers = _powers(base, length)
+        np.cumsum(LETTERS[which][data] * self._powers[: len(data)], out=self._sums[1:])
         self._shift = _powers(pow(base, -1, 1 << 64), length)
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
@@ -70,13 +71,17 @@ class PrefixHashes:
 
     def common(self, one: np.ndarray, other: np.ndarray, limit: int) -> np.ndarray:
         """Length of the common extension of two places, ``limit`` at most, by binary search."""
-        sums, same, step = self._sums, np.zeros(len(one), np.int64), 1 << (limit.bit_length() - 1)
-        one_sum, other_sum, one_shift, other_shift = sums[one], sums[other], self._shift[one], self._shift[other]
+        sums, shift = self._sums, self._shift
+        same = np.full(len(one), limit)
+        rest = np.flatnonzero((sums[one + limit] - sums[one]) * shift[one] != (sums[other + limit] - sums[other]) * shift[other])
+        one, other = one[rest], other[rest]
+        one_sum, other_sum, scale = sums[one], sums[other], shift[other] * self._powers[one]
+        found, step = np.zeros(len(rest), np.int64), 1 << (limit.bit_length() - 1)
         while step:
-            reach = np.minimum(same + step, limit)
-            equal = (sums[one + reach] - one_sum) * one_shift == (sums[other + reach] - other_sum) * other_shift
-            same = np.where(equal, reach, same)
+            reach = np.minimum(found + step, limit)
+            found = np.where(sums[one + reach] - one_sum == (sums[other + reach] - other_sum) * scale, reach, found)
             step >>= 1
+        same[rest] = found
         return same
 
 
@@ -145,13 +150,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def merge_sorted(data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order of the suffixes of ``data`` that begin at ``at`` within each group, and how far each agrees with the one before.
 
-    A merge sort of all groups at once.  Two suffixes are compared by their
-    first eight bytes, then by the byte after their common extension, up to
-    ``PASSAGE`` bytes.
+    Suffixes are dealt out by their first eight bytes, and all that share them
+    are merge-sorted at once.  Two are compared by the byte after their common
+    extension, up to ``PASSAGE`` bytes.  Those that differ in the first eight
+    bytes count as agreeing in none.
     """
-    heads = np.lib.stride_tricks.sliding_window_view(data, 8).copy().view(">u8")[:, 0].astype(np.uint64)
-    order = np.argsort(group, kind="stable")
-    opens = np.flatnonzero(np.diff(group[order], prepend=-1))
+    heads = np.lib.stride_tricks.sliding_window_view(data, 8)[at].view(">u8")[:, 0].astype(np.uint64)
+    order = np.lexsort((heads, group))
+    opens = np.flatnonzero(np.diff(group[order], prepend=-1).astype(bool) | (np.diff(heads[order], prepend=np.uint64(0)) != 0))
     sizes = np.diff(np.append(opens, len(order)))
     begin, size = np.repeat(opens, sizes), np.repeat(sizes, sizes)
     width, moving = 1, np.flatnonzero(size > 1)
@@ -164,12 +170,9 @@ def merge_sorted(data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group:
         for _ in range(width.bit_length()):
             middle = (found + high) >> 1
             other = at[order[np.minimum(middle, len(order) - 1)]]
-            precedes = heads[other] < heads[own]
-            alike = np.flatnonzero(heads[other] == heads[own])
-            one, two = own[alike], other[alike]
-            same = hashes.common(one, two, PASSAGE)
+            same = hashes.common(own, other, PASSAGE)
             end = np.minimum(same, PASSAGE - 1)
-            precedes[alike] = np.where(same < PASSAGE, data[two + end] < data[one + end], ties_first[alike])
+            precedes = np.where(same < PASSAGE, data[other + end] < data[own + end], ties_first)
             searching = found < high
             high = np.where(searching & ~precedes, middle, high)
             found = np.where(searching & precedes, middle + 1, found)
