@@ -64,6 +64,18 @@ def test_every_detection_is_reported(spark, root, capsys, query):
     assert capsys.readouterr().out.splitlines().count("Number of tweets per minute: 20") == 25
 
 
+@pytest.mark.parametrize("count", [0, 20])
+def test_archives_without_a_detection_are_read_as_empty(spark, tmp_path, count):
+    # Twenty lines in one minute are too many for the literal score.
+    records = spark.createDataFrame([record(k, 0, b"line") for k in range(20)], SHARD_RECORDS_SCHEMA).limit(count)
+    paths = replay.ArchivePaths.under(str(tmp_path / "batch"))
+    assert replay.run_detector(spark, records, paths, DEFAULT.with_formula("as_written")).collect() == []
+    assert replay.read_scored_archive(spark, paths.detections).collect() == []
+    assert replay.read_scored_archive(spark, paths.scored).count() == count
+    stream = DetectorStream(spark, StreamPaths.under(str(tmp_path / "stream")), DEFAULT, archives=True)
+    assert stream.read_detections_archive().collect() == []
+
+
 def test_schema_of_detected_lines_is_printed(spark, root, capsys):
     assert sorted(map(tuple, inspection.detection_schema(spark, root).collect())) == [("content", "string", 500), ("n", "bigint", 500)]
     assert capsys.readouterr().out.splitlines() == ["content: string (500 lines)", "n: bigint (500 lines)"]
