@@ -15,17 +15,16 @@ MESSAGE_COLUMNS = ["event_time", "content", "lang", "id", "first_arrival", "deli
 def write_message_table(records: DataFrame, messages: str, quarantine: str) -> None:
     """Write each message of ``records`` once, by event date, and every other line with its reason.
 
-    Equal lines are one message, however often they were sent.  Both outputs
-    replace what an earlier run wrote.
+    Equal lines are one message, however often they were sent; they are
+    counted before they are parsed.  Both outputs replace what an earlier run
+    wrote.
     """
-    parsed = wire.parse_wire(lines.record_lines(records, keep=("seq_no", "arrival_time")))
-    unusable = parsed.filter("event_time IS NULL").withColumn("reason", F.coalesce("reason", F.lit("bad_time")))
-    unusable.select("seq_no", "line_no", "line", "reason").write.mode("overwrite").parquet(quarantine)
-    fields = F.first(F.struct("event_time", "content", "lang", "id")).alias("fields")
-    once = parsed.filter("event_time IS NOT NULL").groupBy("line").agg(
-        fields, F.min("arrival_time").alias("first_arrival"), F.count("*").alias("deliveries")
-    )
-    table = once.select("fields.*", "first_arrival", "deliveries").withColumn("event_date", F.to_date("event_time"))
+    line_rows = lines.record_lines(records, keep=("seq_no", "arrival_time"))
+    unusable = wire.parse_wire(line_rows).filter("event_time IS NULL")
+    reason = F.coalesce("reason", F.lit("bad_time")).alias("reason")
+    unusable.select("seq_no", "line_no", "line", reason).write.mode("overwrite").parquet(quarantine)
+    once = line_rows.groupBy("line").agg(F.min("arrival_time").alias("first_arrival"), F.count("*").alias("deliveries"))
+    table = wire.parse_wire(once).filter("event_time IS NOT NULL").select(*MESSAGE_COLUMNS, F.to_date("event_time").alias("event_date"))
     table.write.mode("overwrite").partitionBy("event_date").parquet(messages)
 
 

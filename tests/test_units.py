@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from burstwatch.config import DEFAULT, DetectorConfig
 from burstwatch.functions.text import decode_payload, hashtags, line_array, line_count, tokens
-from burstwatch.operators import detector, score, ticks
+from burstwatch.operators import detector, score, ticks, wire
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
@@ -111,3 +111,11 @@ def test_score_threshold_is_strict(spark):
     counts = spark.createDataFrame([(T0, 10, 0), (T0, 11, 0)], "tick_start TIMESTAMP, sta_count BIGINT, lta_count BIGINT")
     got = score.detected(counts, DEFAULT).select("sta_count").collect()
     assert [r[0] for r in got] == [11]
+
+
+def test_filters_on_wire_messages_do_not_read_the_fields_again(spark, capsys):
+    parsed = wire.parse_wire(spark.createDataFrame([("{}",)], "line STRING"))
+    for condition in ("event_time IS NOT NULL", "event_time IS NULL", "reason = 'missing_field'"):
+        parsed.filter(condition).explain()
+        filters = [rest.partition("+- ")[0] for rest in capsys.readouterr().out.split("Filter ")[1:]]
+        assert filters and not any("variant_get" in shown for shown in filters)
