@@ -42,8 +42,9 @@ from burstwatch.session import saved
 
 PASSAGE, GRAM = 200, 32
 GROUP = 5_000
-CHUNK_BYTES = 2 << 20
-VERIFIED = 1 << 16  # pairs of windows compared byte by byte at a time
+CHUNK_BYTES = 1 << 19
+SORTED = 1 << 17  # suffixes merge-sorted at a time, more only if they are one group
+VERIFIED = 1 << 14  # pairs of windows compared byte by byte at a time
 BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4D)  # odd, so that they have inverses modulo 2**64
 LETTERS = mixed(np.arange(1, 513, dtype=np.uint64)).reshape(2, 256)
 
@@ -59,11 +60,12 @@ class PrefixHashes:
     """Hash of any stretch of some bytes in constant time, from sums over its prefixes."""
 
     def __init__(self, data: np.ndarray, which: int = 0) -> None:
-        length = 1 << max(16, len(data).bit_length())
+        length = (len(data) >> 16) + 1 << 16
         base = BASES[which]
         self._sums = np.zeros(len(data) + 1, np.uint64)
         self._powers = _powers(base, length)
-        np.cumsum(LETTERS[which][data] * self._powers[: len(data)], out=self._sums[1:])
+        np.multiply(LETTERS[which][data], self._powers[: len(data)], out=self._sums[1:])
+        np.cumsum(self._sums[1:], out=self._sums[1:])
         self._shift = _powers(pow(base, -1, 1 << 64), length)
 
     def of(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
@@ -186,6 +188,20 @@ def merge_sorted(data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group:
     return order, same
 
 
+def sorted_by_group(data: np.ndarray, hashes: PrefixHashes, at: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``merge_sorted`` returns, made from a few whole groups at a time so that its working memory stays small."""
+    order, same = np.argsort(group, kind="stable"), np.zeros(len(at), np.int64)
+    ends = np.append(np.flatnonzero(np.diff(group[order])) + 1, len(order))
+    start = 0
+    while start < len(order):
+        stop = ends[max(np.searchsorted(ends, start + SORTED, "right") - 1, np.searchsorted(ends, start, "right"))]
+        part = order[start:stop]
+        ranked, same[start:stop] = merge_sorted(data, hashes, at[part], group[part])
+        order[start:stop] = part[ranked]
+        start = stop
+    return order, same
+
+
 def repeated_windows(anchors: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarray, ...]:
     """Piece, offset, repetition of every window, and whether it is the first of its kind, in sorted order.
 
@@ -198,9 +214,15 @@ def repeated_windows(anchors: np.ndarray, pieces: list[bytes]) -> tuple[np.ndarr
     piece = np.repeat(np.arange(len(pieces)), counts)
     offset = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
     at, hashes = begins[piece] + offset, PrefixHashes(data)
-    anchored = np.flatnonzero(hashes.of(slice(0, len(data) - GRAM + 1), slice(GRAM, None)) == np.repeat(anchors, lengths)[: len(data) - GRAM + 1])
+    wanted, anchored = np.repeat(anchors, lengths), []
+    for start in range(0, len(data) - GRAM + 1, SORTED):
+        stop = min(start + SORTED, len(data) - GRAM + 1)
+        grams = hashes.of(slice(start, stop), slice(start + GRAM, stop + GRAM))
+        anchored.append(start + np.flatnonzero(grams == wanted[start:stop]))
+    anchored = np.concatenate(anchored)
     distance = anchored[np.searchsorted(anchored, at)] - at
-    order, same = merge_sorted(data, hashes, at, np.unique(anchors, return_inverse=True)[1][piece] * PASSAGE + distance)
+    del wanted
+    order, same = sorted_by_group(data, hashes, at, np.unique(anchors, return_inverse=True)[1][piece] * PASSAGE + distance)
     at, again = at[order], np.flatnonzero(same == PASSAGE)
     windows = np.lib.stride_tricks.sliding_window_view(data, PASSAGE)
     equal = np.zeros(len(at), bool)

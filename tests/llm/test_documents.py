@@ -3,10 +3,12 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from burstwatch.llm import (
@@ -186,6 +188,35 @@ def test_suffixes_are_sorted_by_their_bytes():
     assert [s == repeated_passages.PASSAGE for s in same[1:]] == [a == b for a, b in zip(keys, keys[1:], strict=False)]
 
 
+def test_suffixes_sorted_a_few_groups_at_a_time_keep_their_order(monkeypatch):
+    rng = np.random.default_rng(5)
+    letters = np.frombuffer(b"abcab" * 300, np.uint8)
+    at, group = rng.integers(0, len(letters) - repeated_passages.PASSAGE, 400), rng.integers(0, 30, 400)
+    hashes = repeated_passages.PrefixHashes(letters)
+    order, same = repeated_passages.merge_sorted(letters, hashes, at, group)
+    for most in (1, 50, 1000):
+        monkeypatch.setattr(repeated_passages, "SORTED", most)
+        got = repeated_passages.sorted_by_group(letters, hashes, at, group)
+        assert (got[0] == order).all() and (got[1] == same).all()
+
+
+def test_many_fragments_are_compared_in_little_memory():
+    data, size = np.random.default_rng(6).integers(0, 256, 3_000_000, np.uint8), 300
+    starts = np.arange(0, len(data), size)
+    anchors = repeated_passages.PrefixHashes(data).of(starts + 130, starts + 130 + repeated_passages.GRAM).view(np.int64)
+    repeated_passages._powers.cache_clear()
+    rows = [(int(a), 0, False, True, k, 0, data[k : k + size].tobytes()) for a, k in zip(anchors, starts.tolist(), strict=True)]
+    names = ["anchor", "block", "split", "single", "text_key", "start", "piece"]
+    batch = pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in repeated_passages._resolve([batch])) == 0
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
+
+
+
 def test_passages_with_equal_hashes_but_other_bytes_are_no_repeats(monkeypatch):
     monkeypatch.setattr(repeated_passages, "LETTERS", np.zeros((2, 256), np.uint64))
     rng = random.Random(5)
