@@ -126,9 +126,10 @@ def test_late_rows_withdraw_a_detection_and_old_days_are_left_alone(spark, tmp_p
     again = DetectorStream(spark, paths, archives=True)
     assert {r.line for r in again.read_detections_archive().collect()} == {"old", "new"}
     # A file that cannot be read shows whether the old day is opened.
-    (tmp_path / "state/counts/day=2026-03-01/batch_id=0/part-broken.parquet").write_bytes(b"broken")
+    broken = tmp_path / f"state/counts/day={(T0 - dt.datetime(1970, 1, 1)).days}/batch_id=0/part-broken.parquet"
+    broken.write_bytes(b"broken")
     again.process(batch(late), 2)
-    (tmp_path / "state/counts/day=2026-03-01/batch_id=0/part-broken.parquet").unlink()
+    broken.unlink()
     again.finish()
     everything = batch(old + burst + late)
     want = detector.detections(everything, DEFAULT)
